@@ -129,7 +129,7 @@ def _partials() -> list[Column]:
     """Stage-1 aggregates over the orders of one (customer, elapsed day)."""
     aggs = [
         F.count(F.lit(1)).alias("_n"),
-        F.sum("order_cost").alias("_cost"),
+        F.sum(_cents(F.col("order_cost"))).alias("_cost"),
         F.max("n_items").alias("_items_max"),
         F.min("n_items").alias("_items_min"),
         F.sum("n_items").alias("_items_sum"),
@@ -151,10 +151,21 @@ def _partials() -> list[Column]:
     for i, m in enumerate(X.DAY_MOMENTS):
         aggs.append(_count_if(F.col("day_moment") == m).alias(f"_dm{i}"))
     for c in SPEND_COLUMNS:
-        aggs.append(F.sum(c).alias(f"_s_{c}"))
+        aggs.append(F.sum(_cents(F.col(c))).alias(f"_s_{c}"))
     return aggs
 
 
+def _cents(money: Column) -> Column:
+    """Exact decimal(18,2) money as whole cents in a long.  Long sums keep
+    the aggregation buffers small (decimal sums carry overflow state), which
+    keeps the wide customer aggregate inside generated code."""
+    return (money * 100).cast("long")
+
+
+def _from_cents(cents: Column) -> Column:
+    return F.coalesce((cents.cast("decimal(20,0)") / 100), F.lit(0)).cast(MONEY)
+
+
 def _preferred(counts: list[Column], labels: list[str], n_orders: Column) -> Column:
     """The label with the strictly largest count; null on a tie for first
     place and for customers with one order."""
@@ -185,10 +196,10 @@ def customer_summary(dated_orders: DataFrame, keys: Sequence[str] = (),
     second_half = F.col("elapsed_days") < F.col("_middle")
 
     n = F.sum("_n")
-    cost = F.sum("_cost")
+    cost = _from_cents(F.sum("_cost")).cast("double")
     aggs = [
-        cost.cast("double").alias("monetary_value_sum"),
-        (cost.cast("double") / n).alias("monetary_value_mean_per_order"),
+        cost.alias("monetary_value_sum"),
+        (cost / n).alias("monetary_value_mean_per_order"),
         n.alias("total_number_of_purchases"),
         F.max("_items_max").cast("int").alias("max_number_of_items_ordered"),
         F.min("_items_min").cast("int").alias("min_number_of_items_ordered"),
@@ -207,7 +218,7 @@ def customer_summary(dated_orders: DataFrame, keys: Sequence[str] = (),
         (F.sum("_del_sum").cast("double") / F.sum("_del_cnt")).alias("days_delivery_mean"),
         *[F.sum(f"_wm{i}").alias(f"_wm{i}") for i in range(len(X.WEEK_MOMENTS))],
         *[F.sum(f"_dm{i}").alias(f"_dm{i}") for i in range(len(X.DAY_MOMENTS))],
-        *[X.sum_money(F.col(f"_s_{c}")).alias(c) for c in SPEND_COLUMNS],
+        *[_from_cents(F.sum(f"_s_{c}")).alias(c) for c in SPEND_COLUMNS],
         F.min("elapsed_days").cast("int").alias("days_last_purchase"),
         F.max("elapsed_days").cast("int").alias("days_first_purchase"),
         F.first("_middle").alias("days_middle"),
@@ -215,8 +226,8 @@ def customer_summary(dated_orders: DataFrame, keys: Sequence[str] = (),
         .cast("bigint").alias("number_of_purchases_first_half"),
         F.coalesce(F.sum(F.when(second_half, F.col("_n"))), F.lit(0))
         .cast("bigint").alias("number_of_purchases_second_half"),
-        X.sum_money(F.when(first_half, F.col("_cost"))).alias("value_spent_first_half"),
-        X.sum_money(F.when(second_half, F.col("_cost"))).alias("value_spent_second_half"),
+        _from_cents(F.sum(F.when(first_half, F.col("_cost")))).alias("value_spent_first_half"),
+        _from_cents(F.sum(F.when(second_half, F.col("_cost")))).alias("value_spent_second_half"),
     ]
     per_customer = stage1.groupBy(*group).agg(*aggs)
     return _post_process(per_customer, keys, threshold_old_clients)
