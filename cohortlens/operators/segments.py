@@ -51,6 +51,25 @@ def assign_segments(df: DataFrame, features: Sequence[str], centroids: np.ndarra
                      best["d"].alias("dist_sq"))
 
 
+def nearest_of_array(features: Sequence[str], centroids: Column) -> Column:
+    """Struct (d, cluster) of the nearest of the centroids held in an
+    ``array<array<double>>`` column (coordinates in ``features`` order);
+    ties go to the lower index.  Lets rows of many snapshots be labelled by
+    their own model in one projection after a broadcast join."""
+    features = list(features)
+
+    def dist(c):
+        expr = None
+        for i, f in enumerate(features):
+            d = F.col(f) - c[i]
+            expr = d * d if expr is None else expr + d * d
+        return expr
+
+    cands = F.transform(centroids, lambda c, j: F.struct(dist(c).alias("d"),
+                                                          j.cast("int").alias("cluster")))
+    return F.array_min(cands)
+
+
 # --- k-means ------------------------------------------------------------------
 
 @dataclass
