@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
+from cohortlens.session import ship_package
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -407,6 +408,7 @@ def pair_density(df: DataFrame, features: Sequence[str], grid_single: int = 100,
     if not rows:
         return meta_df.select("feature_x", "feature_y", "grid_x", "grid_y", "gx", "gy",
                               F.lit(None).cast("double").alias("density"))
+    ship_package(spark)
     sums = (pts.mapInPandas(_kernel_partials(grid_pdf, features), _DENSITY_SCHEMA)
             .groupBy("_gid").agg(F.sum("_sum").alias("_s")))
     return (meta_df.join(sums, "_gid", "left")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
 from cohortlens.operators.profiling import box_stats, unpivot_features
+from cohortlens.session import ship_package
 
 
 # --- assignment ---------------------------------------------------------------
@@ -189,6 +190,7 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
     coordinates compared in feature order.
     """
     features = list(features)
+    ship_package(df.sparkSession)
     gcol = F.col(group_col) if group_col else F.lit(0)
     hkey = F.col(key).cast("string") if key else F.to_json(F.struct(*features))
     base = (df.select(gcol.alias("_gv"), F.xxhash64(hkey, F.lit(seed)).alias("_h"),
@@ -450,6 +452,7 @@ def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],
     defaults to all rows; pass a sample to estimate the mean.
     """
     features = list(features)
+    ship_package(df.sparkSession)
     pts = (df.where(F.col(label).isNotNull())
            .select(F.col(key).cast("string").alias("_k"),
                    F.col(label).cast("string").alias("_l"),

@@ -85,3 +85,36 @@ def path_join(base: str, *parts: str) -> str:
 def local_path_exists(path: str) -> bool:
     """True when a plain local path exists (used only for local files)."""
     return os.path.exists(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``cohortlens`` package importable in Python workers.
+
+    Jobs that run Pandas functions on executors need the package there.  On
+    a cluster it is shipped with ``--py-files``; on a local session whose
+    workers cannot see it, a zip of the package is added with ``addPyFile``
+    once per SparkContext.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not _is_local(spark):
+        return
+    import cohortlens
+    pkg_dir = os.path.dirname(os.path.abspath(cohortlens.__file__))
+    parent = os.path.dirname(pkg_dir)
+    on_path = [os.path.abspath(p) for p in
+               os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in on_path:
+        import zipfile
+        out = os.path.join(tempfile.mkdtemp(prefix="cohortlens-pkg-"), "cohortlens.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(out)
+    _SHIPPED.add(app)
