@@ -140,3 +140,15 @@ def cluster_projection(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     cent_rows = cents.select(F.lit("centroid").alias("kind"), F.col("label").alias("id"),
                              "label", *fit.projection_columns(comps))
     return rows.unionByName(cent_rows)
+
+
+DENSITY_FEATURES = ["days_last_purchase_pp", "total_number_of_purchases_pp",
+                    "monetary_value_sum_pp"]
+
+
+def density_segments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                     eps: float = 0.3, min_pts: int = 10) -> DataFrame:
+    """DBSCAN segments on scaled recency, frequency and spend: each
+    customer's kind (core, border, noise) and cluster (-1 for noise)."""
+    from cohortlens.operators.density import density_segments as dbscan
+    return dbscan(_scaled(spark, base_dir, as_of), C.KEY, DENSITY_FEATURES, eps, min_pts)
