@@ -152,3 +152,61 @@ def density_segments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     customer's kind (core, border, noise) and cluster (-1 for noise)."""
     from cohortlens.operators.density import density_segments as dbscan
     return dbscan(_scaled(spark, base_dir, as_of), C.KEY, DENSITY_FEATURES, eps, min_pts)
+
+
+def hierarchical_segments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                          depth: int = 3) -> DataFrame:
+    """Tree of nested segments from repeated two-way splits of the scaled
+    customers: (node, parent, depth, n_customers, leaf) per node."""
+    from cohortlens.operators.hierarchy import hierarchical_labels, node_sizes
+    labels = hierarchical_labels(_scaled(spark, base_dir, as_of), C.KEY,
+                                 M.SCALED_FEATURES, depth)
+    return node_sizes(labels)
+
+
+def _candidate_labels(spark, base_dir, as_of):
+    """(name, algorithm, feature set, features, labelled rows) per candidate."""
+    from cohortlens.operators.density import density_segments as dbscan
+    from cohortlens.operators.hierarchy import hierarchical_labels
+    checkpoint_root(spark)
+    scaled = _scaled(spark, base_dir, as_of).checkpoint()
+    rfm = DENSITY_FEATURES
+    out = []
+    for feats, tag in [(M.SCALED_FEATURES, "all_13"), (rfm, "rfm_3")]:
+        fit = K.fit_kmeans(scaled, feats, k=5, n_starts=10, key=C.KEY)
+        lab = K.assign_segments(scaled, feats, fit.centroids, keep=[C.KEY]) \
+            .select(C.KEY, F.col("cluster").cast("string").alias("label"))
+        out.append((f"kmeans_5_{tag}", "kmeans", tag, feats, lab))
+    tree = hierarchical_labels(scaled, C.KEY, M.SCALED_FEATURES, depth=3) \
+        .select(C.KEY, F.col("node").alias("label"))
+    out.append(("hierarchical_8_all_13", "hierarchical", "all_13", M.SCALED_FEATURES, tree))
+    out.append(("rfm_quintiles_all_13", "rfm", "all_13", M.SCALED_FEATURES,
+                rfm_labels(spark, base_dir, as_of)))
+    dens = dbscan(scaled, C.KEY, rfm).select(
+        C.KEY, F.when(F.col("cluster") >= 0, F.col("cluster").cast("string")).alias("label"))
+    out.append(("density_rfm_3", "density", "rfm_3", rfm, dens))
+    return scaled, out
+
+
+def compare_segmentations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                          sample_rows: int = 20000) -> DataFrame:
+    """Several segmentations scored side by side on their own feature sets:
+    sampled silhouette, Calinski-Harabasz and Davies-Bouldin (density noise
+    is left unlabelled and out of the scores)."""
+    scaled, cands = _candidate_labels(spark, base_dir, as_of)
+    rows = None
+    for name, algo, tag, feats, lab in cands:
+        df = scaled.join(lab, C.KEY, "left")
+        sil = K.silhouette_sampled(df, C.KEY, "label", feats, sample_rows) \
+            .select(F.col("mean_s_estimate").alias("silhouette"))
+        ch = K.calinski_harabasz(df, "label", feats).select(
+            F.col("n").alias("n_labelled"), F.col("k").alias("n_segments"),
+            F.col("score").alias("calinski_harabasz"))
+        db = K.davies_bouldin(df, "label", feats).select(F.col("score").alias("davies_bouldin"))
+        # Each side is a single row.
+        one = (ch.crossJoin(sil).crossJoin(db)
+               .select(F.lit(name).alias("candidate"), F.lit(algo).alias("algorithm"),
+                       F.lit(tag).alias("feature_set"), "n_labelled", "n_segments",
+                       "silhouette", "calinski_harabasz", "davies_bouldin"))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
