@@ -47,8 +47,8 @@ def applicable_rules(name: str, columns: list[str]) -> list[str]:
 
 
 def _row_id(df: DataFrame) -> Column:
-    """A per-row id that a recomputed task reproduces: file and row index for
-    a file scan, else a checkpointed increasing id."""
+    """A per-row id that a recomputed task reproduces: the file and row index
+    of a file scan (other inputs are refused)."""
     try:
         df.select("_metadata.file_path", "_metadata.row_index").schema
         return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))

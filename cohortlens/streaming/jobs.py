@@ -1,9 +1,9 @@
 """Order summary and payment check kept current from streams of raw rows.
 
 Each raw table is read with Structured Streaming as a file stream with its
-declared schema.  The streams are wrapped in one envelope
-``(table_name, one typed struct column per table)`` and unioned into one query, so one checkpoint
-tracks the progress of all tables and each micro-batch is merged in one step
+declared schema.  The streams are wrapped in one envelope (``table_name``
+and one typed struct column per table) and unioned into one query, so one
+checkpoint tracks the progress of all tables and each micro-batch is merged in one step
 (``foreachBatch`` into an upsert store keyed by ``order_id``).  A restart
 resumes from the checkpoint; a micro-batch replayed after a stop rewrites
 its own raw folder and recomputes the same buckets, so nothing is lost or
