@@ -7,20 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import customers as C
 from cohortlens.operators.orders import CATEGORY_COLUMNS, PAYMENT_COLUMNS
 from cohortlens.operators.relational import preview
-from cohortlens.plans.orders import order_summary
+from cohortlens.operators import orders as O
+from cohortlens.plans.orders import load, order_summary
 
 DEFAULT_AS_OF = C.DEFAULT_AS_OF
 
 
+def visible_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The order summary of the orders visible at ``as_of``; the purchase
+    time cut is applied at the purchases scan, so later orders are never
+    summarised."""
+    return O.order_summary(load(spark, base_dir), visible_until=C.visibility_cutoff(as_of))
+
+
 def customer_summary(spark: SparkSession, base_dir: str,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
     """All 73 customer columns at ``as_of``."""
-    return C.customer_summary(C.orders_as_of(order_summary(spark, base_dir), as_of))
+    return C.customer_summary(C.orders_as_of(visible_summary(spark, base_dir, as_of), as_of))
 
 
 def orders_as_of(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order summary rows visible at ``as_of`` with the dated columns."""
-    return C.orders_as_of(order_summary(spark, base_dir), as_of).select(
+    return C.orders_as_of(visible_summary(spark, base_dir, as_of), as_of).select(
         "order_id", "customer_unique_id", "purchase_time", "order_cost", "date",
         "elapsed_days", "day_moment", "week_moment", "delay_purchase_delivery")
 
@@ -73,7 +81,7 @@ def preferred_moments(spark: SparkSession, base_dir: str,
 def dynamic_ratios(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                    threshold: int = 90) -> DataFrame:
     """Second-half over first-half spend and order count."""
-    summary = C.customer_summary(C.orders_as_of(order_summary(spark, base_dir), as_of),
+    summary = C.customer_summary(C.orders_as_of(visible_summary(spark, base_dir, as_of), as_of),
                                  threshold_old_clients=threshold)
     return summary.select(C.KEY, "value_ratio_p2_p1", "n_purchases_ratio_p2_p1")
 
@@ -87,7 +95,7 @@ def spend_shares(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 def customer_features_as_of(spark: SparkSession, base_dir: str,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 13 clustering features per customer at ``as_of``, complete rows only."""
-    return C.customer_features_as_of(order_summary(spark, base_dir), as_of)
+    return C.customer_features_as_of(visible_summary(spark, base_dir, as_of), as_of)
 
 
 def first_customers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
