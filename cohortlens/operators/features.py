@@ -2,8 +2,8 @@
 
 Scaling statistics are aggregated per snapshot (extra grouping keys such as
 ``as_of``) and joined back; the statistics table has one row per snapshot.
-PCA is fitted with Spark MLlib (the covariance matrix is aggregated across the
-cluster; only the small feature-by-feature matrix reaches the driver) and
+PCA is fitted from one aggregation of means and covariances across the
+cluster; only the small feature-by-feature matrix reaches the driver, and
 projections are plain column arithmetic, so they stay in generated code.
 """
 
@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,22 +139,31 @@ class PCAFit:
 
 
 def fit_pca(df: DataFrame, features: Sequence[str]) -> PCAFit:
-    """Fit a full PCA with MLlib on complete rows of ``features``.
+    """Fit a full PCA on complete rows of ``features``.
 
-    Components are ordered by decreasing eigenvalue and each is oriented so
-    that its entry of largest absolute value is positive.
+    One aggregation gives the means and the covariance of every pair of
+    features (merged map-side); the ``d x d`` eigendecomposition runs on the
+    driver, so only O(d^2) numbers leave the executors.  Components are
+    ordered by decreasing eigenvalue and each is oriented so that its entry
+    of largest absolute value is positive.
     """
+    from cohortlens.operators.regression import collect_moments
     features = list(features)
     rows = df.select(*[F.col(f).cast("double").alias(f) for f in features]).na.drop()
-    vec = VectorAssembler(inputCols=features, outputCol="_v").transform(rows).select("_v")
-    model = PCA(k=len(features), inputCol="_v", outputCol="_p").fit(vec)
-    comps = model.pc.toArray().T.copy()
+    m = collect_moments(rows, features)[None]
+    if m.n == 0:
+        raise ValueError("no complete rows to fit a PCA on")
+    values, vectors = np.linalg.eigh(m.comoment / m.n)
+    order = np.argsort(values)[::-1]
+    values = np.clip(values[order], 0.0, None)
+    comps = vectors[:, order].T.copy()
     for i, row in enumerate(comps):
         j = int(np.argmax(np.abs(row)))
         if row[j] < 0:
             comps[i] = -row
-    means = np.array(rows.agg(*[F.avg(f) for f in features]).first(), dtype=float)
-    return PCAFit(features, means, comps, model.explainedVariance.toArray())
+    total = values.sum()
+    explained = values / total if total > 0 else np.zeros_like(values)
+    return PCAFit(features, m.mean, comps, explained)
 
 
 def pca_variance(fit: PCAFit, spark) -> DataFrame:

@@ -12,6 +12,7 @@ from cohortlens.operators import relational as R
 from cohortlens.plans.customers import (DEFAULT_AS_OF, customer_features_as_of,
                                         customer_summary)
 from cohortlens.plans.orders import order_summary
+from cohortlens.session import checkpoint_root
 from cohortlens.sources import tables as src
 
 
@@ -120,7 +121,10 @@ def category_box_stats(spark: SparkSession, base_dir: str, category: str = "orde
 
 
 def _pca(spark, base_dir, as_of=DEFAULT_AS_OF):
-    scaled = _scaled(spark, base_dir, as_of)
+    """Scaled rows, checkpointed so the fit and the projection read the
+    same materialised rows, and the PCA fitted on them."""
+    checkpoint_root(spark)
+    scaled = _scaled(spark, base_dir, as_of).checkpoint()
     return scaled, M.fit_pca(scaled, M.SCALED_FEATURES)
 
 
