@@ -60,7 +60,12 @@ def one_hot_encoding(spark: SparkSession, base_dir: str, columns=("order_status"
 
 
 def _scaled(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    scaled, _ = M.scale_features(customer_features_as_of(spark, base_dir, as_of))
+    """Scaled features at ``as_of``.  The feature table (one row per
+    customer) is checkpointed first: the scaling statistics and the scaled
+    rows both read it, and it is far smaller than the orders behind it."""
+    checkpoint_root(spark)
+    features = customer_features_as_of(spark, base_dir, as_of).checkpoint()
+    scaled, _ = M.scale_features(features)
     return scaled
 
 
