@@ -215,21 +215,24 @@ def correlation_matrix(df: DataFrame, features: Sequence[str], places: int = 2)
     """Pearson correlation of every pair strictly below the diagonal, in one
     aggregate pass; fails if any chosen column holds a null."""
     features = list(features)
-    nulls = df.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in features]).first()
-    bad = [f for f in features if nulls[f]]
-    if bad:
-        raise NullValuesError(f"correlation needs complete columns; nulls in {bad}")
     cols = {f: F.col(f).cast("double") for f in features}
     pairs = [(features[i], features[j]) for i in range(len(features)) for j in range(i)]
     if not pairs:
         return df.sparkSession.createDataFrame(
             [], "feature_x string, feature_y string, corr double")
-    agg = df.agg(*[_pearson(cols[a], cols[b]).alias(f"_c{k}")
+    # Null counts ride in the same aggregation, so the rows are read once.
+    agg = df.agg(F.count_if(F.greatest(*[F.col(f).isNull() for f in features])
+                            if len(features) > 1 else F.col(features[0]).isNull())
+                 .alias("_nulls"),
+                 *[_pearson(cols[a], cols[b]).alias(f"_c{k}")
                    for k, (a, b) in enumerate(pairs)])
     stack = ", ".join(f"'{a}', '{b}', _c{k}" for k, (a, b) in enumerate(pairs))
-    long = agg.selectExpr(f"stack({len(pairs)}, {stack}) AS (feature_x, feature_y, _r)")
-    return long.select("feature_x", "feature_y",
-                       X.round_half_even(F.col("_r"), places).alias("corr"))
+    long = agg.selectExpr("_nulls",
+                          f"stack({len(pairs)}, {stack}) AS (feature_x, feature_y, _r)")
+    fail = F.raise_error(F.lit(f"correlation needs complete columns; nulls in {features}"))
+    corr = F.when(F.col("_nulls") > 0, fail.cast("double")) \
+        .otherwise(X.round_half_even(F.col("_r"), places))
+    return long.select("feature_x", "feature_y", corr.alias("corr"))
 
 
 def eta_squared(df: DataFrame, category: str, value: str, places: int | None = 2) -> DataFrame:
