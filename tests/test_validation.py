@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from cohortlens.operators.validation import PAYMENT_TYPES
 from cohortlens.plans.validation import order_data_validation
 from cohortlens.sources.tables import MARKETPLACE_TABLES
+from tests.oracle import assert_frames_match, duckdb_result
 
 
 def _brute(base: str) -> dict[tuple[str, str], int]:
@@ -58,3 +60,12 @@ def test_counts_match_brute_force_and_rows_account(spark, odd_dir):
     clean = sum(spark.read.parquet(os.path.join(out, "clean", n)).count()
                 for n in MARKETPLACE_TABLES)
     assert clean + spark.read.parquet(os.path.join(out, "quarantine")).count() == total
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_counts_match_reference_sql(spark, which):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    out = tempfile.mkdtemp(prefix="validation-")
+    got = order_data_validation(spark, base, out).toPandas()
+    assert_frames_match(got, duckdb_result(base, "order_data_validation"),
+                        ["table_name", "rule"])
