@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -260,6 +260,62 @@ def eta_squared(df: DataFrame, category: str, value: str, places: int | None = 2
     return out
 
 
+def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
+                      probs: Sequence[float]) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated linearly between
+    closest ranks (position p * (n - 1) among the sorted non-null values):
+    columns ``group_cols``, ``n`` and ``_q`` (array in ``probs`` order).  A
+    null group key is a group of its own, as in ``groupBy``.
+
+    No group is gathered into one task: rows are range-partitioned and sorted
+    on (group, value), so a large group spreads over many partitions; each
+    row's rank inside its group comes from per-partition offsets, and only
+    the one or two order statistics each percentile needs are picked out,
+    by a join with the small table of wanted ranks.
+    """
+    from cohortlens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    g = list(group_cols)
+    # One non-null join token per group (null keys included).
+    token = F.to_json(F.struct(*[F.col(c) for c in g])) if g else F.lit("")
+    kept = df.where(F.col(value).isNotNull()).select(
+        token.alias("_gk"), *g, F.col(value).cast("double").alias("_v"))
+    tagged = (kept.repartitionByRange(F.col("_gk"), F.col("_v"))
+              .sortWithinPartitions("_gk", "_v")
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    pid = F.shiftright(F.col("_mid"), 33)
+    low_bits = (1 << 33) - 1
+    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per partition.
+    offsets = counts.select(
+        "_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off"))
+    ranked = tagged.join(F.broadcast(offsets), pid == F.col("_pid")).select(
+        "_gk", *g, "_v", (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(low_bits))).alias("_pos"))
+    sizes = ranked.groupBy("_gk", *g).agg(F.count(F.lit(1)).alias("n"),
+                                          F.min("_pos").alias("_start"))
+    wanted = (sizes.select("_gk", *g, "n", "_start", F.posexplode(F.array(
+        *[F.lit(float(p)) for p in probs])).alias("_k", "_p"))
+        .withColumn("_h", F.col("_p") * (F.col("n") - 1))
+        .withColumn("_lo", F.floor("_h").cast("long"))
+        .withColumn("_hi", F.ceil("_h").cast("long")))
+    need = wanted.select("_gk", F.explode(F.array_distinct(F.array(
+        F.col("_start") + F.col("_lo"), F.col("_start") + F.col("_hi")))).alias("_pos")) \
+        .distinct()
+    at = ranked.join(need, ["_gk", "_pos"]).select("_gk", "_pos", "_v")
+    lo = at.select("_gk", F.col("_pos").alias("_plo"), F.col("_v").alias("_vlo"))
+    hi = at.select("_gk", F.col("_pos").alias("_phi"), F.col("_v").alias("_vhi"))
+    q = (wanted.withColumn("_plo", F.col("_start") + F.col("_lo"))
+         .withColumn("_phi", F.col("_start") + F.col("_hi"))
+         .join(lo, ["_gk", "_plo"]).join(hi, ["_gk", "_phi"])
+         .select("_gk", *g, "n", "_k", (F.col("_vlo") + (F.col("_h") - F.col("_lo"))
+                                        * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
+    # At most len(probs) values per group.
+    return (q.groupBy("_gk", *g, "n")
+            .agg(F.array_sort(F.collect_list(F.struct("_k", "_q"))).alias("_s"))
+            .select(*g, "n", F.col("_s._q").alias("_q")))
+
+
 def box_stats(df: DataFrame, group_cols: Sequence[str], value: str,
               probs: Sequence[float], whisker: str) -> DataFrame:
     """Grouped exact percentiles with whiskers.
@@ -272,9 +328,9 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str,
     """
     g = list(group_cols)
     kept = df.where(F.col(value).isNotNull())
-    stats = kept.groupBy(*g).agg(F.count(F.lit(1)).alias("n"),
-                                 F.avg(value).alias("mean"),
-                                 F.percentile(value, list(probs)).alias("_q"))
+    means = kept.groupBy(*g).agg(F.avg(value).alias("mean"))
+    stats = exact_percentiles(kept, g, value, probs).join(means, g) \
+        .select(*g, "n", "mean", "_q")
     if whisker == "iqr":
         stats = stats.select(*g, "n", "mean", F.col("_q")[0].alias("q1"),
                              F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))

@@ -41,3 +41,23 @@ def test_scaled_features_are_standardised(spark, sf001):
         col = scaled[f].to_numpy(float)
         assert abs(col.mean()) < 1e-9
         assert abs(col.std() - 1) < 1e-9 or col.std() == 0
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.profiling import exact_percentiles
+    # Made-up rows: one hot group, a null group key, a single-row group, ties.
+    rng = np.random.default_rng(1)
+    rows = [("hot" if i % 3 else ("b" if i % 2 else None), float(rng.integers(0, 50)))
+            for i in range(3000)] + [("solo", 7.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
+    got = {r["g"]: (r["n"], r["_q"]) for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    want = {r["g"]: (r["n"], r["_q"]) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", probs).alias("_q")).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0] and np.allclose(got[k][1], want[k][1])
+    whole = exact_percentiles(df, [], "v", probs).collect()[0]
+    assert np.allclose(whole["_q"], df.agg(F.percentile("v", probs)).collect()[0][0])
