@@ -313,8 +313,9 @@ RFM_SEGMENT_RULES = [
 def rfm_segments(summary: DataFrame, probabilities=(0.2, 0.4, 0.6, 0.8)) -> DataFrame:
     """Quintile RFM scores and a segment name per customer.
 
-    Cut points are exact, linearly interpolated percentiles over all customers
-    (fitted in one aggregate pass; only the 12 cut values reach the driver).
+    Cut points are exact, linearly interpolated percentiles over all customers,
+    found by rank over a distributed sort; only the 12 cut values reach the
+    driver.
     A score is 1 + the number of cut points strictly below the value, and the
     recency score is reversed so recent buyers score high; equal values get
     equal scores.
@@ -323,9 +324,13 @@ def rfm_segments(summary: DataFrame, probabilities=(0.2, 0.4, 0.6, 0.8)) -> Data
         KEY, F.col("days_last_purchase").cast("int").alias("recency"),
         F.col("total_number_of_purchases").cast("bigint").alias("frequency"),
         F.col("monetary_value_sum").cast("double").alias("monetary"))
+    from cohortlens.operators.profiling import exact_percentiles
     probs = list(probabilities)
-    row = base.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c)
-                     for c in ("recency", "frequency", "monetary")]).first()
+    # Rank-based exact percentiles: no single task holds all customers.
+    row = {}
+    for c in ("recency", "frequency", "monetary"):
+        got = exact_percentiles(base, [], c, probs).collect()
+        row[c] = got[0]["_q"] if got else None
 
     def below(col: str) -> Column:
         cuts = row[col] or []
