@@ -326,14 +326,15 @@ def rfm_segments(summary: DataFrame, probabilities=(0.2, 0.4, 0.6, 0.8)) -> Data
         F.col("monetary_value_sum").cast("double").alias("monetary"))
     from cohortlens.operators.profiling import exact_percentiles
     probs = list(probabilities)
-    # Rank-based exact percentiles: no single task holds all customers.
-    row = {}
-    for c in ("recency", "frequency", "monetary"):
-        got = exact_percentiles(base, [], c, probs).collect()
-        row[c] = got[0]["_q"] if got else None
+    # Rank-based exact percentiles of the three columns in one sort: no
+    # single task holds all customers.
+    long = base.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_x"))
+        for c in ("recency", "frequency", "monetary")])).alias("_r")).select("_r.*")
+    row = {r["_c"]: r["_q"] for r in exact_percentiles(long, ["_c"], "_x", probs).collect()}
 
     def below(col: str) -> Column:
-        cuts = row[col] or []
+        cuts = row.get(col) or []
         return X.sum_columns([F.when(F.col(col) > F.lit(float(v)), 1).otherwise(0)
                               for v in cuts]) if cuts else F.lit(0)
 
