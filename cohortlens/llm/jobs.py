@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cohortlens.llm.decontamination import find_contamination
 from cohortlens.llm.exact_dedup import exact_groups
 from cohortlens.llm.html_extraction import extract_text
+from cohortlens.llm.language_model import fit_trie, score_language
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.personal_data import PATTERNS, find_personal_data
 from cohortlens.llm.quality import fit_quality, score_quality
 from cohortlens.llm.simhash import near_duplicate_groups
+from cohortlens.llm.substring_dedup import remove_repeated_passages
+from cohortlens.llm.suffix_dedup import remove_repeated_bytes
 from cohortlens.llm.texts import read_table
 
 
@@ -47,6 +50,22 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_groups(read_table(spark, base_dir, "documents"))
 
 
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a PPM model and a model of single words."""
+    docs = read_table(spark, base_dir, "documents")
+    return score_language(docs, fit_trie(docs))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that came before."""
+    return remove_repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that came before."""
+    return remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
     return (mix_sources(read_table(spark, base_dir, "documents"))
