@@ -9,6 +9,7 @@ together.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -51,7 +52,8 @@ def window_keys(symbols: np.ndarray, width: int, run: int) -> np.ndarray:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
     rest = inside - span
-    return (np.minimum(low[:-rest], low[rest:]) if rest else low).view(np.int64)
+    low = np.minimum(low[:-rest], low[rest:]) if rest else low
+    return (low >> np.uint64(16)).view(np.int64)  # 48 bits: shorter rows, and keys only gather
 
 
 def _edges(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,23 +66,28 @@ def _edges(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(keys))
 
 
-def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray, Callable]],
+def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
+                     symbols: Callable[[bytes], tuple[np.ndarray, Callable]],
                      width: int, run: int,
                      compare: Callable[[Iterator[tuple]], Iterable[tuple]],
                      finish: Callable[[bytes, np.ndarray], tuple], fields: dict[str, str]) -> DataFrame:
     """Mark the windows that a document with a smaller id has too, and finish each document.
 
-    ``symbols`` gives a text's symbols as integers and a function that cuts the bytes of
-    symbols a to b.  ``compare`` gets the rows ``key, doc, text_key, start, part`` of whole
+    ``count`` gives the number of a text's symbols; ``symbols`` gives the symbols as integers and a function that cuts the bytes of
+    symbols a to b.  ``compare`` gets the rows ``key, doc, text_key, starts, part`` of whole
     keys in the order of key and doc, where ``part`` holds the bytes of a segment and
-    ``start`` its first symbol, and gives ``doc, text_key, first, last``: windows to mark, by
-    start.  ``finish`` gets a text and a mask of its symbols that lie in marked windows, and
+    ``starts`` all its places in the document.  It gives ``doc, text_key, starts, first,
+    last``: the windows of the segment to mark.  ``finish`` gets a text and a mask of its symbols that lie in marked windows, and
     gives the values of ``fields`` after ``doc_id``.
 
+    Copies of a whole earlier text are marked throughout without any comparison of parts.
+
     Null ids come after all others and do not mark each other; neither do rows with one id.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "doc_id",
-                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    # The id is recovered from ``doc``, so both joins below read one shuffle of the texts.
+    texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
+                        F.shiftright(F.crc32(F.coalesce("text", F.lit("")).cast("binary")), 1).cast("int")
+                        .alias("text_key"), "text")
 
     def own_keys(rows):
         for doc, text in rows:
@@ -89,38 +96,50 @@ def repeated_windows(docs: DataFrame, symbols: Callable[[bytes], tuple[np.ndarra
                 yield doc, keys
 
     def segments(rows):
-        for doc, text_key, text, shared in rows:
+        for doc, text_key, text, shared, copies in rows:
+            if text_key in (copies or ()):
+                continue
             values, cut = symbols(text or b"")
             keys = window_keys(values, width, run)
             starts, ends = _edges(keys, width)
-            for k in np.flatnonzero(np.isin(keys[starts], np.array(shared, np.int64))).tolist():
-                first, last = int(starts[k]), int(ends[k])
-                yield int(keys[first]), doc, text_key, first, cut(first, last + width - 1)
+            found = np.flatnonzero(np.isin(keys[starts], np.array(shared, np.int64)))
+            places = defaultdict(list)
+            for first, last in zip(starts[found].tolist(), ends[found].tolist(), strict=True):
+                places[cut(first, last + width - 1)].append(first)
+            for part, at in places.items():
+                yield int(keys[at[0]]), doc, text_key, np.array(at, np.int32).tobytes(), part
 
     def finished(rows):
-        for doc_id, text_key, text, owners, firsts, lasts in rows:
+        for doc, text_key, text, marks in rows:
             text = text or b""
-            marked = np.zeros(len(symbols(text)[0]) + 1, np.int64)
-            for owner, first, last in zip(owners or (), firsts or (), lasts or (), strict=True):
-                if owner == text_key:
-                    marked[first] += 1
-                    marked[last + width - 1] -= 1
-            yield doc_id, *finish(text, np.cumsum(marked[:-1]) > 0)
-
+            marked = np.zeros(count(text) + 1, np.int64)
+            for mark in marks or ():
+                if mark["text_key"] == text_key and mark["starts"] is None:
+                    marked[0] += len(marked) > width
+                elif mark["text_key"] == text_key:
+                    at = np.frombuffer(mark["starts"], np.int32)
+                    marked[at + mark["first"]] += 1
+                    np.subtract.at(marked, at + mark["last"] + width - 1, 1)
+            yield None if doc == _LAST else doc, *finish(text, np.cumsum(marked[:-1]) > 0)
+
+    whole = texts.select("doc", "text_key", F.md5("text").alias("hash"))
+    firsts = whole.groupBy("hash").agg(F.min("doc").alias("first"))
+    copies = whole.join(firsts, "hash").where("first < doc").select("doc", "text_key")
     by_key = Window.partitionBy("key")
     shared = (map_rows(texts, ["doc", "text"], own_keys, {"doc": "long", "keys": "array<long>"}, 500)
               .select("doc", F.explode("keys").alias("key"))
               .select("doc", "key", (F.min("doc").over(by_key) < F.max("doc").over(by_key)).alias("several"))
               .where("several").groupBy(F.col("doc").alias("of")).agg(F.collect_list("key").alias("keys")))
-    parts = map_rows(texts.join(shared, F.col("doc") == F.col("of")), ["doc", "text_key", "text", "keys"],
-                     segments, {"key": "long", "doc": "long", "text_key": "long", "start": "int", "part": "binary"})
+    shared = shared.join(copies.groupBy(F.col("doc").alias("of")).agg(F.collect_set("text_key").alias("copies")),
+                         "of", "left")
+    parts = map_rows(texts.join(shared, F.col("doc") == F.col("of")),
+                     ["doc", "text_key", "text", "keys", "copies"], segments,
+                     {"key": "long", "doc": "long", "text_key": "int", "starts": "binary", "part": "binary"})
     marks = (map_rows(parts.repartition("key").sortWithinPartitions("key", "doc"),
-                      ["key", "doc", "text_key", "start", "part"], compare,
-                      {"doc": "long", "text_key": "long", "first": "int", "last": "int"})
+                      ["key", "doc", "text_key", "starts", "part"], compare,
+                      {"doc": "long", "text_key": "int", "starts": "binary", "first": "int", "last": "int"})
+             .unionByName(copies, allowMissingColumns=True)
              .groupBy(F.col("doc").alias("of"))
-             .agg(F.collect_list(F.struct("text_key", "first", "last")).alias("marks")))
-    return map_rows(
-        texts.join(marks, F.col("doc") == F.col("of"), "left")
-        .select("doc_id", "text_key", "text", F.col("marks.text_key").alias("owners"),
-                F.col("marks.first").alias("firsts"), F.col("marks.last").alias("lasts")),
-        ["doc_id", "text_key", "text", "owners", "firsts", "lasts"], finished, {"doc_id": "long", **fields})
+             .agg(F.collect_list(F.struct("text_key", "starts", "first", "last")).alias("marks")))
+    return map_rows(texts.join(marks, F.col("doc") == F.col("of"), "left"),
+                    ["doc", "text_key", "text", "marks"], finished, {"doc_id": "long", **fields})

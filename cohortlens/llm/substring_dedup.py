@@ -72,30 +72,31 @@ class SuffixAutomaton:
 
 
 def _seen_before(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
-    """Windows of each segment that the automaton of smaller ids' segments has."""
+    """Windows of each segment that the segments of smaller ids have.
+
+    A copy of a whole earlier segment needs no automaton; others stream through that of
+    all different segments before them.
+    """
     for _, group in groupby(rows, key=lambda row: row[0]):
-        automaton, whole = SuffixAutomaton(), set()
+        automaton, owners, waiting = SuffixAutomaton(), {}, []
         for doc, own in groupby(group, key=lambda row: row[1]):
             new = []
-            for _, _, text_key, start, part in own:
-                words = part.split(b" ")
-                if part in whole:
-                    yield doc, text_key, start, start + len(words) - width + 1
-                    continue
-                new.append((part, words))
-                if len(automaton.link) == 1:
+            for _, _, text_key, starts, part in own:
+                if owners.get(part, doc) != doc:
+                    yield doc, text_key, starts, 0, part.count(b" ") + 2 - width
                     continue
+                words = part.split(b" ")
+                while waiting:
+                    automaton.add(waiting.pop())
                 found = np.fromiter(automaton.matches(words), np.int64, len(words))[width - 1:] >= width
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], found.astype(np.int8), [0]])))
                 for first, last in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                    yield doc, text_key, start + first, start + last
-                if found.all():
-                    whole.add(part)
-                    new.pop()
-            for part, words in new:
-                if part not in whole:
-                    automaton.add(words)
-                    whole.add(part)
+                    yield doc, text_key, starts, first, last
+                if part not in owners:
+                    owners[part] = doc
+                    if not found.all():
+                        new.append(words)
+            waiting += new
 
 
 def _words(text: bytes):
@@ -129,5 +130,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, as_text: bool = F
     """
     fields = {"kept_text": "string"} if as_text else {
         "n_words": "long", "n_removed": "long", "kept_sha256": "string"}
-    return repeated_windows(docs, _words, width, width // 2, lambda rows: _seen_before(rows, width),
+    return repeated_windows(docs, lambda text: len(text.split()), _words, width, (width + 1) // 2, lambda rows: _seen_before(rows, width),
                             _kept_text if as_text else _kept, fields)

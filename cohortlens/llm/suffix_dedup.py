@@ -24,18 +24,18 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """
     count = len(starts)
     before = np.zeros(count, np.uint16)  # the transform: the byte before each suffix, plus one
-    begins = ends.astype(np.int64)
+    begins = ends.astype(np.int32)
     place = np.arange(count)  # of each text's latest suffix
     for back in range(1, int((ends - starts).max(initial=0)) + 1):
         active = np.flatnonzero(ends - starts >= back)
         at = ends[active] - back
         before[place[active]] = data[at].astype(np.uint16) + 1
-        ranks = np.empty(len(before), np.int64)
-        ranks[np.argsort(before, kind="stable")] = np.arange(len(before))
+        ranks = np.empty(len(before), np.int32)
+        ranks[np.argsort(before, kind="stable")] = np.arange(len(before), dtype=np.int32)
         new = count + ranks[place[active]] - np.count_nonzero(before == 0)
         old = np.ones(len(before) + len(active), bool)
         old[new] = False
-        grown, where = np.zeros(len(old), np.uint16), np.empty(len(old), np.int64)
+        grown, where = np.zeros(len(old), np.uint16), np.empty(len(old), np.int32)
         grown[old], where[old], where[new] = before, begins, at
         before, begins = grown, where
         place[active] = new
@@ -59,42 +59,44 @@ def _first_owner(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owners:
     return first
 
 
-def _shards(rows: Iterator[tuple], most: int) -> Iterator[tuple[dict[bytes, int], list[int], list[tuple]]]:
-    """Whole keys together: distinct parts, their smallest documents, and the rows."""
-    parts, owners, held, size = {}, [], [], 0
-    for _, group in groupby(rows, key=lambda row: row[0]):
-        for _, doc, text_key, start, part in group:
-            number = parts.setdefault(part, len(parts))
-            if number == len(owners):
-                owners.append(doc)  # rows come in the order of documents
-                size += len(part)
-            held.append((doc, text_key, start, number))
-        if size >= most:
-            yield parts, owners, held
-            parts, owners, held, size = {}, [], [], 0
-    if parts:
-        yield parts, owners, held
+def _first_seen(parts: list[tuple], width: int) -> Iterator[tuple]:
+    """Windows of the parts, each with its document first, that smaller ids' parts have."""
+    data = np.frombuffer(b"".join(row[-1] for row in parts), np.uint8)
+    ends = np.cumsum([len(row[-1]) for row in parts])
+    starts = np.concatenate([[0], ends[:-1]])
+    owners = np.array([row[0] for row in parts], np.int64)
+    sizes = ends - starts
+    inside = np.arange(len(data)) - np.repeat(starts, sizes) <= np.repeat(sizes - width, sizes)
+    earlier = inside & (_first_owner(data, starts, ends, owners, width) < np.repeat(owners, sizes))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]])))
+    text = np.searchsorted(ends, edges[::2], side="right")
+    for number, first, last in zip(text.tolist(), (edges[::2] - starts[text]).tolist(),
+                                   (edges[1::2] - starts[text]).tolist(), strict=True):
+        yield *parts[number][:3], first, last
 
 
 def _seen_before(rows: Iterator[tuple], width: int, most: int = 1_000_000) -> Iterator[tuple]:
-    for parts, owners, held in _shards(rows, most):
-        data = np.frombuffer(b"".join(parts), np.uint8)
-        ends = np.cumsum([len(part) for part in parts])
-        starts = np.concatenate([[0], ends[:-1]])
-        first = _first_owner(data, starts, ends, np.array(owners, np.int64), width)
-        windows = ends - starts - width + 1
-        inside = np.arange(len(data)) - np.repeat(starts, ends - starts) < np.repeat(windows, ends - starts)
-        latest = np.maximum.reduceat(np.where(inside, first, -1), starts).tolist()
-        begin, count = starts.tolist(), windows.tolist()
-        for doc, text_key, start, number in held:
-            if latest[number] < doc:
-                yield doc, text_key, start, start + count[number]
-                continue
-            earlier = first[begin[number]:begin[number] + count[number]] < doc
-            if earlier.any():
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], earlier.astype(np.int8), [0]])))
-                for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                    yield doc, text_key, start + a, start + b
+    """Windows of each segment that the segments of smaller ids have.
+
+    A copy of a whole earlier segment needs no order; the different segments of a key do,
+    and those of several keys are put in order together.
+    """
+    shard, size = [], 0
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        owners, different = {}, []
+        for _, doc, text_key, starts, part in group:
+            if owners.setdefault(part, doc) != doc:
+                yield doc, text_key, starts, 0, len(part) - width + 1
+            else:
+                different.append((doc, text_key, starts, part))
+        if len(owners) > 1:
+            shard += different
+            size += sum(len(row[-1]) for row in different)
+        if size >= most:
+            yield from _first_seen(shard, width)
+            shard, size = [], 0
+    if shard:
+        yield from _first_seen(shard, width)
 
 
 def _bytes(text: bytes):
@@ -118,8 +120,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, as_bytes: bool = Fal
     Rows with one id, and rows without an id, do not remove each other's bytes.
     """
     if as_bytes:
-        return repeated_windows(docs, _bytes, width, width * 2 // 5, lambda rows: _seen_before(rows, width),
+        return repeated_windows(docs, len, _bytes, width, (width + 2) // 3, lambda rows: _seen_before(rows, width),
                                 lambda text, marked: (np.frombuffer(text, np.uint8)[~marked].tobytes(),),
                                 {"kept": "binary"})
-    return repeated_windows(docs, _bytes, width, width * 2 // 5, lambda rows: _seen_before(rows, width), _kept,
+    return repeated_windows(docs, len, _bytes, width, (width + 2) // 3, lambda rows: _seen_before(rows, width), _kept,
                             {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept_sha256": "string"})
