@@ -75,7 +75,7 @@ def _first_seen(parts: list[tuple], width: int) -> Iterator[tuple]:
         yield *parts[number][:3], first, last
 
 
-def _seen_before(rows: Iterator[tuple], width: int, most: int = 1_000_000) -> Iterator[tuple]:
+def _seen_before(rows: Iterator[tuple], width: int, most: int = 60_000) -> Iterator[tuple]:
     """Windows of each segment that the segments of smaller ids have.
 
     A copy of a whole earlier segment needs no order; the different segments of a key do,
