@@ -239,19 +239,24 @@ def eta_squared(df: DataFrame, category: str, value: str, places: int | None = 2
     """Between-group over total sum of squares of ``value`` grouped by
     ``category`` (rows with a null in either are dropped).  Per-group counts,
     means and sums of squares are aggregated first and then combined, so the
-    result needs no second pass over the rows."""
+    result needs no second pass over the rows.  Null when all values are equal
+    or there are none."""
     kept = df.where(F.col(category).isNotNull() & F.col(value).isNotNull()) \
         .select(F.col(category).alias("_c"), F.col(value).cast("double").alias("_v"))
     groups = kept.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"),
                                     F.avg("_v").alias("_m"),
-                                    F.var_pop("_v").alias("_var"))
+                                    F.var_pop("_v").alias("_var"),
+                                    F.min("_v").alias("_low"), F.max("_v").alias("_high"))
     total = groups.agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_groups"),
                        (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_gm"))
-    combined = groups.crossJoin(F.broadcast(total)).groupBy("n", "n_groups").agg(
+    combined = groups.crossJoin(F.broadcast(total)).agg(
+        F.coalesce(F.first("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.first("n_groups"), F.lit(0)).alias("n_groups"),
+        (F.min("_low") < F.max("_high")).alias("_varies"),
         F.sum(F.col("_n") * (F.col("_m") - F.col("_gm")) ** 2).alias("_ssb"),
         F.sum(F.col("_n") * F.col("_var") + F.col("_n") * (F.col("_m") - F.col("_gm")) ** 2)
         .alias("_sst"))
-    eta = F.when(F.col("_sst") > 0, F.col("_ssb") / F.col("_sst"))
+    eta = F.when(F.col("_varies") & (F.col("_sst") > 0), F.col("_ssb") / F.col("_sst"))
     if places is not None:
         eta = X.round_half_even(eta, places)
     out = combined.select(F.col("n").cast("bigint").alias("n"),

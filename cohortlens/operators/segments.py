@@ -305,13 +305,18 @@ def adjusted_rand_index(df: DataFrame, a: str, b: str, keys: Sequence[str] = ())
     sb = (cont.groupBy(*keys, b).agg(F.sum("_nij").alias("_bj"))
           .groupBy(*keys).agg(F.sum(_pairs(F.col("_bj"))).alias("_sb")))
     j = idx.join(sa, keys).join(sb, keys)
-    expected = F.col("_sa") * F.col("_sb") / _pairs(F.col("n"))
+    pairs = _pairs(F.col("n"))
+    expected = F.when(pairs > 0, F.col("_sa") * F.col("_sb") / F.nullif(pairs, F.lit(0.0)))
     mx = (F.col("_sa") + F.col("_sb")) / 2
     den = mx - expected
     ari = F.when((den == 0) | den.isNull(), F.lit(1.0)) \
         .otherwise((F.col("_index") - expected) / den)
     out = j.select(*keys, F.col("n").cast("bigint").alias("n"), ari.alias("ari"))
-    return out.drop("_all") if keys == ["_all"] else out
+    if keys != ["_all"]:
+        return out
+    # Without a common row there is still one answer: no rows, full agreement.
+    return out.agg(F.coalesce(F.first("n"), F.lit(0)).cast("bigint").alias("n"),
+                   F.coalesce(F.first("ari"), F.lit(1.0)).alias("ari"))
 
 
 # --- segment profiles ------------------------------------------------------------

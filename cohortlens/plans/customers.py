@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.functions import expressions as X
 from cohortlens.operators import customers as C
 from cohortlens.operators.orders import CATEGORY_COLUMNS, PAYMENT_COLUMNS
 from cohortlens.operators.relational import preview
@@ -50,6 +52,18 @@ def customer_order_stats(spark: SparkSession, base_dir: str,
         "days_delivery_min", "days_delivery_max", "days_delivery_mean")
 
 
+def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last purchase, orders, spend and mean review of each customer
+    over all their orders, whatever the date or status."""
+    return (order_summary(spark, base_dir).where(F.col(C.KEY).isNotNull()).groupBy(C.KEY)
+            .agg(F.min("purchase_time").alias("first_purchase_time"),
+                 F.max("purchase_time").alias("last_purchase_time"),
+                 F.count(F.lit(1)).alias("total_number_of_purchases"),
+                 F.coalesce(X.sum_money(F.col("order_cost")).cast("double"), F.lit(0.0))
+                 .alias("monetary_value_sum"),
+                 F.avg("review_score").alias("review_score_mean")))
+
+
 def customer_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ever underpaid, ever undelivered, ever paid in installments."""
     return customer_summary(spark, base_dir, as_of).select(
