@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_rows
+from cohortlens.llm.texts import map_rows, settled
 
 #: Texts are compressed in pieces of so many bytes, so that the dictionary and not
 #: the document's own earlier text decides the size.
@@ -84,25 +84,44 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _sample_ids(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """``labelled_id, quality, turn``: the first ``max_documents`` ids of each label by hash.
+
+    Ids are counted in bins of their hash, and only the bins that hold the sample are put
+    in order.
+    """
+    known = (labels.where("quality in (0, 1)").where(~held_out(F.col("doc_id")))
+             .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality"))
+             .withColumn("turn", F.shiftrightunsigned(F.xxhash64("labelled_id"), 1)))
+    known = settled(known.join(docs.select("doc_id"), F.col("labelled_id") == F.col("doc_id"), "left_semi")
+                    .withColumn("bin", F.shiftright("turn", 51)))
+    sample = None
+    counts = known.groupBy("quality", "bin").count().orderBy("bin").collect()
+    for label in (0, 1):
+        last, total = -1, 0
+        for row in counts:
+            if row["quality"] == label and total < max_documents:
+                last, total = row["bin"], total + row["count"]
+        part = (known.where((F.col("quality") == label) & (F.col("bin") <= last))
+                .orderBy("turn", "labelled_id").limit(max_documents).drop("bin"))
+        sample = part if sample is None else sample.unionByName(part)
+    return sample
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000,
                 max_chars: int = 20_000) -> CompressionClassifier:
     """Fit on a bounded sample of the labelled documents that are not held out.
 
     At most ``max_documents`` of each label, of up to ``max_chars`` characters, are
     taken in the order of a hash of their ids.  Null labels and labels without a
-    document are ignored.  With documents of one label only, every score is 0.5.
+    document are ignored; of rows that share an id, one text counts.  With documents of
+    one label only, every score is 0.5.
     """
-    known = (labels.where("quality in (0, 1)").where(~held_out(F.col("doc_id")))
-             .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("quality").alias("quality")))
-    texts = (docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text")
-             .join(known, F.col("doc_id") == F.col("labelled_id"))
-             .select("quality", "text", F.xxhash64("doc_id").alias("turn"), "doc_id"))
-    samples = []
-    for label in (0, 1):
-        rows = (texts.where(F.col("quality") == label).orderBy("turn", "doc_id", "text")
-                .limit(max_documents).select("text").collect())
-        samples += [(label, row[0].encode()) for row in rows]
-    return CompressionClassifier(samples)
+    fitting = docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text")
+    sample = F.broadcast(_sample_ids(fitting, labels, max_documents))  # bounded by max_documents
+    rows = (fitting.join(sample, F.col("doc_id") == F.col("labelled_id"))
+            .groupBy("quality", "turn", "doc_id").agg(F.min("text").alias("text")).collect())
+    return CompressionClassifier([(row["quality"], row["text"].encode()) for row in sorted(rows)])
 
 
 def score_quality(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
