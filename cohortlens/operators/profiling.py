@@ -85,14 +85,15 @@ def describe_features(df: DataFrame, features: Sequence[str],
     quartiles and max, over non-null values."""
     keys = list(keys)
     long = _unpivot(df, features, keys).where(F.col("value").isNotNull())
-    return (long.groupBy(*keys, "feature").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("value").alias("max"))
-        .select(*keys, "feature", "n", "mean", "std", "min",
-                F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                F.col("_q")[2].alias("p75"), "max"))
+    groups = [*keys, "feature"]
+    stats = long.groupBy(*groups).agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"), F.to_json(F.struct(*groups)).alias("_id"))
+    quartiles = exact_percentiles(long, groups, "value", (0.25, 0.5, 0.75)).select(
+        F.to_json(F.struct(*groups)).alias("_id"), "n", "_q")
+    return stats.join(quartiles, "_id").select(
+        *groups, "n", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
 
 
 def approx_feature_quantiles(df: DataFrame, features: Sequence[str],
@@ -272,11 +273,10 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
     columns ``group_cols``, ``n`` and ``_q`` (array in ``probs`` order).  A
     null group key is a group of its own, as in ``groupBy``.
 
-    No group is gathered into one task: rows are range-partitioned and sorted
-    on (group, value), so a large group spreads over many partitions; each
-    row's rank inside its group comes from per-partition offsets, and only
-    the one or two order statistics each percentile needs are picked out,
-    by a join with the small table of wanted ranks.
+    Equal values of a group are counted first, so ties shrink to one row.  The
+    distinct values are range-partitioned and sorted on (group, value), which
+    spreads a large group over many partitions; running totals give the ranks
+    each value covers, and the values at the wanted ranks are picked out.
     """
     from cohortlens.session import checkpoint_root
     checkpoint_root(df.sparkSession)
@@ -285,36 +285,31 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str,
     token = F.to_json(F.struct(*[F.col(c) for c in g])) if g else F.lit("")
     kept = df.where(F.col(value).isNotNull()).select(
         token.alias("_gk"), *g, F.col(value).cast("double").alias("_v"))
-    tagged = (kept.repartitionByRange(F.col("_gk"), F.col("_v"))
-              .sortWithinPartitions("_gk", "_v")
-              .withColumn("_mid", F.monotonically_increasing_id())
+    tagged = (kept.groupBy("_gk", *g, "_v").agg(F.count(F.lit(1)).alias("_times"))
+              .repartitionByRange(F.col("_gk"), F.col("_v"))
+              .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    pid = F.shiftright(F.col("_mid"), 33)
-    low_bits = (1 << 33) - 1
-    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition.
-    offsets = counts.select(
+    offsets = tagged.groupBy("_pid").agg(F.sum("_times").alias("_cnt")).select(
         "_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off"))
-    ranked = tagged.join(F.broadcast(offsets), pid == F.col("_pid")).select(
-        "_gk", *g, "_v", (F.col("_off") + F.col("_mid").bitwiseAND(F.lit(low_bits))).alias("_pos"))
-    sizes = ranked.groupBy("_gk", *g).agg(F.count(F.lit(1)).alias("n"),
-                                          F.min("_pos").alias("_start"))
+    so_far = F.sum("_times").over(Window.partitionBy("_pid").orderBy("_gk", "_v"))
+    ranked = (tagged.withColumn("_to", so_far).join(F.broadcast(offsets), "_pid")
+              .select("_gk", *g, "_v", (F.col("_off") + F.col("_to") - F.col("_times")).alias("_from"),
+                      (F.col("_off") + F.col("_to")).alias("_to")))
+    sizes = ranked.groupBy("_gk", *g).agg(
+        (F.max("_to") - F.min("_from")).alias("n"), F.min("_from").alias("_start"))
     wanted = (sizes.select("_gk", *g, "n", "_start", F.posexplode(F.array(
         *[F.lit(float(p)) for p in probs])).alias("_k", "_p"))
         .withColumn("_h", F.col("_p") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_hi", F.ceil("_h").cast("long")))
-    need = wanted.select("_gk", F.explode(F.array_distinct(F.array(
-        F.col("_start") + F.col("_lo"), F.col("_start") + F.col("_hi")))).alias("_pos")) \
-        .distinct()
-    at = ranked.join(need, ["_gk", "_pos"]).select("_gk", "_pos", "_v")
-    lo = at.select("_gk", F.col("_pos").alias("_plo"), F.col("_v").alias("_vlo"))
-    hi = at.select("_gk", F.col("_pos").alias("_phi"), F.col("_v").alias("_vhi"))
-    q = (wanted.withColumn("_plo", F.col("_start") + F.col("_lo"))
-         .withColumn("_phi", F.col("_start") + F.col("_hi"))
-         .join(lo, ["_gk", "_plo"]).join(hi, ["_gk", "_phi"])
-         .select("_gk", *g, "n", "_k", (F.col("_vlo") + (F.col("_h") - F.col("_lo"))
-                                        * (F.col("_vhi") - F.col("_vlo"))).alias("_q")))
+        .withColumn("_lo", F.col("_start") + F.floor("_h"))
+        .withColumn("_hi", F.col("_start") + F.ceil("_h")))
+    # One value covers both ranks around a percentile, or two neighbours do.
+    low, high = F.min("_v"), F.max("_v")
+    q = (ranked.select("_gk", "_v", "_from", "_to").join(wanted, "_gk")
+         .where((F.col("_lo") < F.col("_to")) & (F.col("_hi") >= F.col("_from")))
+         .groupBy("_gk", *g, "n", "_k", "_h").agg(low.alias("_low"), high.alias("_high"))
+         .select("_gk", *g, "n", "_k", (F.col("_low") + (F.col("_h") - F.floor("_h"))
+                                        * (F.col("_high") - F.col("_low"))).alias("_q")))
     # At most len(probs) values per group.
     return (q.groupBy("_gk", *g, "n")
             .agg(F.array_sort(F.collect_list(F.struct("_k", "_q"))).alias("_s"))

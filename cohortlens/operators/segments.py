@@ -17,6 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,6 +115,8 @@ def _nearest(x: np.ndarray, cents: np.ndarray):
 
 
 _SEED_SCHEMA = "_g int, _s int, _race double, _x array<double>"
+#: Centres that move by no more than this, relative to their size, have settled.
+_SETTLED = 1e-9
 _STEP_SCHEMA = "_g int, _s int, _c int, _n long, _sx array<double>, _sd double"
 
 
@@ -142,29 +146,25 @@ def _seed_step(features, centers, n_starts, step):
     return run
 
 
-def _lloyd_partials(features, centers, n_starts, k):
+def _lloyd_partials(features, moving, k):
     """Per partition and (group, start, cluster): member count, coordinate
-    sums and the sum of squared distances to the current centres."""
-    d = len(features)
-
+    sums and the sum of squared distances to the current centres.  ``moving``
+    maps a group to its unsettled starts and their centres."""
     def run(batches):
         acc = {}
         for pdf in batches:
             for g, part in pdf.groupby("_g"):
-                if g not in centers:
+                if g not in moving:
                     continue
+                starts, centers = moving[g]
                 x = part[features].to_numpy(dtype=float)
-                idx, d2 = _nearest(x, centers[g])
-                for s in range(n_starts):
-                    n = np.bincount(idx[:, s], minlength=k)
-                    sx = np.zeros((k, d))
-                    np.add.at(sx, idx[:, s], x)
-                    sd = np.bincount(idx[:, s], weights=d2[:, s], minlength=k)
-                    key = (int(g), s)
-                    if key in acc:
-                        acc[key] = (acc[key][0] + n, acc[key][1] + sx, acc[key][2] + sd)
-                    else:
-                        acc[key] = (n, sx, sd)
+                idx, d2 = _nearest(x, centers)
+                for i, s in enumerate(starts):
+                    member = idx[:, i, None] == np.arange(k)
+                    new = (member.sum(axis=0), member.T.astype(float) @ x,
+                           np.bincount(idx[:, i], weights=d2[:, i], minlength=k))
+                    key = (int(g), int(s))
+                    acc[key] = tuple(a + b for a, b in zip(acc[key], new)) if key in acc else new
         rows = [(g, s, c, int(n[c]), sx[c].tolist(), float(sd[c]))
                 for (g, s), (n, sx, sd) in acc.items() for c in range(k)]
         yield pd.DataFrame(rows, columns=["_g", "_s", "_c", "_n", "_sx", "_sd"])
@@ -173,8 +173,7 @@ def _lloyd_partials(features, centers, n_starts, k):
 
 def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[str],
                        k: int = 5, n_starts: int = 10, seed: int = 0,
-                       max_iter: int = 300, key: str | None = None
-                       ) -> dict[object, KMeansFit]:
+                       key: str | None = None) -> dict[object, KMeansFit]:
     """Independent k-means fits, one per value of ``group_col`` (a single fit
     when it is None), each the best of ``n_starts`` k-means++ starts by
     inertia.
@@ -183,8 +182,9 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
     Lloyd iteration is one pass over the persisted rows in which each
     partition reduces its rows to per-(group, start, cluster) sums with NumPy;
     a grouped sum combines the partitions and only those sums reach the
-    driver.  Lloyd iterations run until no centre moves, so each centroid is
-    its members' mean and each row is nearest its own centroid.  Starts are
+    driver.  A start settles once its centres and their members' means agree to
+    nine places; it then takes no part in later passes, which end when all
+    starts have settled.  Sizes and inertia belong to the returned centroids.  Starts are
     seeded from a hash of ``key`` (or of the feature values), so results do
     not depend on partitioning.  Clusters are numbered by ascending centroid
     coordinates compared in feature order.
@@ -225,26 +225,30 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
             centers = new_centers
         inertia = {g: np.full(n_starts, np.inf) for g in centers}
         sizes = {g: np.zeros((n_starts, k), dtype=np.int64) for g in centers}
-        for _ in range(max_iter):
-            parts = (pts.mapInPandas(_lloyd_partials(features, centers, n_starts, k),
-                                     _STEP_SCHEMA)
+        moving = {g: np.arange(n_starts) for g in centers}
+        while moving:
+            now = {g: (starts, centers[g][starts]) for g, starts in moving.items()}
+            parts = (pts.mapInPandas(_lloyd_partials(features, now, k), _STEP_SCHEMA)
                      .groupBy("_g", "_s", "_c")
                      .agg(F.sum("_n").alias("_n"), F.sum("_sd").alias("_sd"),
                           F.array(*[F.sum(F.col("_sx")[i]) for i in range(d)]).alias("_sx"))
                      .collect())
-            new_centers = {g: c.copy() for g, c in centers.items()}
-            totals = {g: np.zeros(n_starts) for g in centers}
+            means = {g: centers[g].copy() for g in moving}
+            for g, starts in moving.items():
+                inertia[g][starts] = 0.0
             for r in parts:
                 g, s, c = r["_g"], r["_s"], r["_c"]
                 sizes[g][s, c] = r["_n"]
-                totals[g][s] += r["_sd"]
+                inertia[g][s] += r["_sd"]
                 if r["_n"] > 0:
-                    new_centers[g][s, c] = np.array(r["_sx"], dtype=float) / r["_n"]
-            moved = any(not np.array_equal(new_centers[g], centers[g]) for g in centers)
-            inertia = totals
-            centers = new_centers
-            if not moved:
-                break
+                    means[g][s, c] = np.array(r["_sx"], dtype=float) / r["_n"]
+            for g, starts in list(moving.items()):
+                limit = _SETTLED * max(1.0, float(np.abs(centers[g]).max()))
+                far = np.abs(means[g] - centers[g]).max(axis=(1, 2))[starts] > limit
+                centers[g][starts[far]] = means[g][starts[far]]
+                moving[g] = starts[far]
+                if not far.any():
+                    del moving[g]
     finally:
         base.unpersist()
     fits = {}
@@ -258,11 +262,11 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, n_starts: int = 10,
-               seed: int = 0, max_iter: int = 300, key: str | None = None) -> KMeansFit:
+               seed: int = 0, key: str | None = None) -> KMeansFit:
     """One k-means fit, the best of ``n_starts`` k-means++ starts (see
     ``fit_kmeans_grouped``)."""
     return next(iter(fit_kmeans_grouped(df, None, features, k, n_starts, seed,
-                                        max_iter, key).values()))
+                                        key).values()))
 
 
 def centroid_table(spark, fit: KMeansFit, model_as_of=None) -> DataFrame:
@@ -419,6 +423,18 @@ def davies_bouldin(df: DataFrame, label: str, features: Sequence[str]) -> DataFr
         F.when(F.col("k") >= 2, F.col("_score")).alias("score"))
 
 
+def mean_squared_silhouette(df: DataFrame, label: str, features: Sequence[str]) -> float | None:
+    """Mean silhouette of all labelled rows with squared Euclidean distances;
+    None with fewer than two labels.  It needs each label's moments only, so
+    the rows are read once and never compared with each other."""
+    rows = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
+        df.where(F.col(label).isNotNull()).select(F.col(label).cast("string").alias("_l"), *features))
+    index = StringIndexer(inputCol="_l", outputCol="_c").fit(rows)
+    if len(index.labels) < 2:
+        return None
+    return ClusteringEvaluator(predictionCol="_c", featuresCol="_x").evaluate(index.transform(rows))
+
+
 _SIL_SCHEMA = T.StructType([
     T.StructField("_pk", T.StringType()), T.StructField("_pl", T.StringType()),
     T.StructField("_ql", T.StringType()), T.StructField("_sd", T.DoubleType()),

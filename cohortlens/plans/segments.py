@@ -188,25 +188,23 @@ def _candidate_labels(spark, base_dir, as_of):
     return scaled, out
 
 
-def compare_segmentations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                          sample_rows: int = 20000) -> DataFrame:
+def compare_segmentations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Several segmentations scored side by side on their own feature sets:
-    sampled silhouette, Calinski-Harabasz and Davies-Bouldin (density noise
+    silhouette with squared distances over all rows, Calinski-Harabasz and Davies-Bouldin (density noise
     is left unlabelled and out of the scores)."""
     scaled, cands = _candidate_labels(spark, base_dir, as_of)
     rows = None
     for name, algo, tag, feats, lab in cands:
         df = scaled.join(lab, C.KEY, "left")
-        sil = K.silhouette_sampled(df, C.KEY, "label", feats, sample_rows) \
-            .select(F.col("mean_s_estimate").alias("silhouette"))
+        sil = K.mean_squared_silhouette(df, "label", feats)
         ch = K.calinski_harabasz(df, "label", feats).select(
             F.col("n").alias("n_labelled"), F.col("k").alias("n_segments"),
             F.col("score").alias("calinski_harabasz"))
         db = K.davies_bouldin(df, "label", feats).select(F.col("score").alias("davies_bouldin"))
         # Each side is a single row.
-        one = (ch.crossJoin(sil).crossJoin(db)
+        one = (ch.crossJoin(db)
                .select(F.lit(name).alias("candidate"), F.lit(algo).alias("algorithm"),
                        F.lit(tag).alias("feature_set"), "n_labelled", "n_segments",
-                       "silhouette", "calinski_harabasz", "davies_bouldin"))
+                       F.lit(sil).cast("double").alias("silhouette"), "calinski_harabasz", "davies_bouldin"))
         rows = one if rows is None else rows.unionByName(one)
     return rows

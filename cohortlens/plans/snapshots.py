@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -30,6 +30,7 @@ from cohortlens.plans.customers import DEFAULT_AS_OF
 from cohortlens.plans.orders import order_summary
 from cohortlens.session import checkpoint_root, path_join
 from cohortlens.sources import snapshots as store
+from cohortlens.sources.tables import ORDER_TABLES, table_path
 
 PERIODS = 10
 STEP_DAYS = 10
@@ -43,11 +44,26 @@ def series_dates(start=DEFAULT_AS_OF, periods: int = PERIODS,
     return [first + _dt.timedelta(days=step_days * k) for k in range(periods)]
 
 
-def snapshot_root(spark: SparkSession, base_dir: str) -> str:
-    """Default snapshot folder for one input folder, under the session's
-    shared checkpoint folder, so a restarted backfill finds what it wrote."""
-    token = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return path_join(checkpoint_root(spark), "customer_snapshots", token)
+def input_version(spark: SparkSession, base_dir: str) -> str:
+    """A hash of the names, sizes and times of the order tables' files.  Only
+    the file listing is read."""
+    files = spark.read.format("binaryFile").load([table_path(base_dir, t) for t in ORDER_TABLES])
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return version.lower()
+
+
+def snapshot_root(spark: SparkSession, base_dir: str, root: str | None = None) -> str:
+    """Snapshot folder for the present state of one input folder.
+
+    It lies in ``root``, by default under the session's shared checkpoint
+    folder, so a restarted backfill finds what it wrote.  When the tables
+    change, so does the folder: snapshots and models of older rows are never
+    taken for those of the new ones.
+    """
+    if root is None:
+        token = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
+        root = path_join(checkpoint_root(spark), "customer_snapshots", token)
+    return path_join(root, f"input-{input_version(spark, base_dir)}")
 
 
 def _dates_table(spark: SparkSession, dates: list[_dt.datetime]) -> DataFrame:
@@ -56,17 +72,18 @@ def _dates_table(spark: SparkSession, dates: list[_dt.datetime]) -> DataFrame:
 
 def customer_snapshot_backfill(spark: SparkSession, base_dir: str, root: str | None = None,
                                start=DEFAULT_AS_OF, periods: int = PERIODS,
-                               step_days: int = STEP_DAYS) -> DataFrame:
+                               step_days: int = STEP_DAYS, refresh: bool = False) -> DataFrame:
     """Write the clustering features at every date of the series, one folder
     per date, and return all rows of the series read back from storage.
 
-    Dates already recorded as complete are skipped; every other date of the
+    Dates already recorded as complete for the present tables are skipped,
+    unless ``refresh`` asks for all to be written again; every other date of the
     series (never written, or left partial by a stopped run) is computed and
     its folder replaced.
     """
-    root = root or snapshot_root(spark, base_dir)
+    root = snapshot_root(spark, base_dir, root)
     dates = series_dates(start, periods, step_days)
-    done = store.completed_dates(spark, root)
+    done = set() if refresh else store.completed_dates(spark, root)
     todo = [d for d in dates if d not in done]
     if todo:
         rows = C.customer_features_series(order_summary(spark, base_dir),
@@ -80,9 +97,8 @@ def snapshot_readback(spark: SparkSession, base_dir: str, root: str | None = Non
                       ) -> DataFrame:
     """All customer snapshots under the snapshot folder as one table (the
     default series is written first when missing)."""
-    root = root or snapshot_root(spark, base_dir)
     customer_snapshot_backfill(spark, base_dir, root)
-    return store.read_snapshots(spark, root)
+    return store.read_snapshots(spark, snapshot_root(spark, base_dir, root))
 
 
 def _snapshots(spark, base_dir, start=DEFAULT_AS_OF, periods=PERIODS,
@@ -190,7 +206,9 @@ def snapshot_models(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
     written beside the snapshots and read back."""
     path = _model_path(spark, base_dir, start, periods, step_days, k, n_starts)
     try:
-        return spark.read.schema(_MODEL_SCHEMA).parquet(path)
+        table = spark.read.schema(_MODEL_SCHEMA).parquet(path)
+        if not table.isEmpty():  # a stopped write leaves a folder without rows
+            return table
     except AnalysisException:
         pass
     scaled = scaled_snapshots(spark, base_dir, start, periods, step_days)
@@ -200,7 +218,7 @@ def snapshot_models(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
              float(fit.inertia))
             for d, fit in sorted(fits.items()) for j in range(len(fit.centroids))]
     table = spark.createDataFrame(rows, _MODEL_SCHEMA)
-    table.coalesce(1).write.mode("overwrite").parquet(path)
+    table.coalesce(1).write.mode("append").parquet(path)
     return spark.read.schema(_MODEL_SCHEMA).parquet(path)
 
 
@@ -243,9 +261,11 @@ def segment_stability_backtest(spark: SparkSession, base_dir: str, start=DEFAULT
                                periods: int = PERIODS, step_days: int = STEP_DAYS,
                                from_index: int = BACKTEST_FROM) -> DataFrame:
     """Adjusted Rand index between each earlier model's labels and the
-    snapshot's own model labels, per (as_of, model_as_of)."""
-    labels = backtest_labels(spark, base_dir, start, periods, step_days, from_index) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    snapshot's own model labels, per (as_of, model_as_of).  The label table is
+    kept beside the models, in a new folder for each run."""
+    path = path_join(snapshot_root(spark, base_dir), "_labels", uuid.uuid4().hex)
+    backtest_labels(spark, base_dir, start, periods, step_days, from_index).write.parquet(path)
+    labels = spark.read.parquet(path)
     return K.adjusted_rand_index(labels, "cluster", "own_cluster",
                                  keys=["as_of", "model_as_of"])
 
@@ -278,3 +298,58 @@ def refit_interval(spark: SparkSession, base_dir: str, threshold: float = 0.8,
     first_low = F.min(F.when(F.col("mean_ari") < F.lit(threshold), F.col("age_days"))) \
         .over(Window.partitionBy(F.lit(0)))
     return by_age.withColumn("refit_after_days", first_low.cast("int"))
+
+
+def segment_transitions(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
+                        periods: int = PERIODS, step_days: int = STEP_DAYS) -> DataFrame:
+    """Customers per pair of segments of two consecutive dates: each customer
+    of the later date labelled by the earlier date's model and by its own,
+    pairs of segments without customers included."""
+    dates = series_dates(start, periods, step_days)
+    steps = spark.createDataFrame(list(zip(dates, dates[1:])),
+                                  "from_as_of timestamp_ntz, to_as_of timestamp_ntz")
+    models = _centroid_lists(snapshot_models(spark, base_dir, start, periods, step_days))
+    # A few centroids per date of the series, so broadcasting them is bounded.
+    steps = (steps.join(models.toDF("from_as_of", "from_centroids"), "from_as_of")
+             .join(models.toDF("to_as_of", "to_centroids"), "to_as_of"))
+    scaled = scaled_snapshots(spark, base_dir, start, periods, step_days)
+    key = ["from_as_of", "to_as_of", "from_cluster", "to_cluster"]
+    moves = (scaled.join(F.broadcast(steps), F.col("as_of") == F.col("to_as_of"))
+             .select("from_as_of", "to_as_of", *[
+                 K.nearest_of_array(M.SCALED_FEATURES, F.col(f"{side}_centroids"))["cluster"]
+                 .alias(f"{side}_cluster") for side in ("from", "to")])
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("_n")))
+    grid = (steps.select("*", F.posexplode("from_centroids").alias("from_cluster", "_f"))
+            .select("*", F.posexplode("to_centroids").alias("to_cluster", "_t")).select(*key))
+    return grid.join(moves, key, "left").select(
+        *key, F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_customers"))
+
+
+def segment_drift_by_feature(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
+                             periods: int = PERIODS, step_days: int = STEP_DAYS) -> DataFrame:
+    """How far each segment's mean of each feature has moved at every date
+    since its model was fitted; ``feature_shift`` is the mean distance over the
+    segments that have customers, so its largest value names the feature that
+    ages the model."""
+    features = M.SCALED_FEATURES
+    models = _centroid_lists(snapshot_models(spark, base_dir, start, periods, step_days))
+    dates = _dates_table(spark, series_dates(start, periods, step_days))
+    # A few centroids per pair of dates of the series.
+    pairs = models.join(dates, F.col("model_as_of") <= F.col("as_of"))
+    key = ["model_as_of", "as_of", "cluster"]
+    means = (scaled_snapshots(spark, base_dir, start, periods, step_days)
+             .join(F.broadcast(pairs), "as_of")
+             .withColumn("cluster", K.nearest_of_array(features, F.col("centroids"))["cluster"])
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                F.array(*[F.avg(f) for f in features]).alias("_means")))
+    names = F.array(*[F.lit(f) for f in features])
+    shift = F.col("mean_now") - F.col("mean_at_model")
+    over_segments = Window.partitionBy("model_as_of", "as_of", "feature")
+    return (pairs.select("model_as_of", "as_of", F.posexplode("centroids").alias("cluster", "_at"))
+            .join(means, key, "left")
+            .select("*", F.posexplode(names).alias("_i", "feature"))
+            .select(*key, "feature", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_customers"),
+                    F.col("_at")[F.col("_i")].alias("mean_at_model"),
+                    F.col("_means")[F.col("_i")].alias("mean_now"))
+            .withColumn("shift", shift)
+            .withColumn("feature_shift", F.avg(F.abs("shift")).over(over_segments)))

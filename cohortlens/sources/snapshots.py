@@ -61,7 +61,7 @@ def write_snapshots(rows: DataFrame, root: str, dates: list[_dt.datetime]) -> No
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(root))
     counts = {r[0]: r[1] for r in
-              rows.groupBy("as_of").count().collect()}
+              read_snapshots(spark, root).groupBy("as_of").count().collect()}
     now = _dt.datetime.now().replace(microsecond=0)
     manifest = spark.createDataFrame(
         [(d, int(counts.get(d, 0)), now) for d in dates], MANIFEST_SCHEMA)

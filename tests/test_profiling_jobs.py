@@ -61,3 +61,15 @@ def test_exact_percentiles_match_spark_percentile(spark):
         assert got[k][0] == want[k][0] and np.allclose(got[k][1], want[k][1])
     whole = exact_percentiles(df, [], "v", probs).collect()[0]
     assert np.allclose(whole["_q"], df.agg(F.percentile("v", probs)).collect()[0][0])
+
+
+def test_tied_values_do_not_fill_one_partition(spark):
+    """With 95 % equal values the percentiles hold and rank distinct values only."""
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.profiling import describe_features
+    df = spark.range(20000).select(F.when(F.col("id") % 20 > 0, 1.0).otherwise(F.col("id") / 7.0).alias("v"))
+    got = describe_features(df, ["v"]).first()
+    v = df.toPandas()["v"]
+    assert got["n"] == 20000 and got["max"] == v.max()
+    assert np.allclose([got["p25"], got["p50"], got["p75"]], v.quantile([0.25, 0.5, 0.75]))

@@ -82,6 +82,12 @@ def test_scores_match_numpy(spark, blobs):
     assert got["mean_s"].iloc[0] == pytest.approx(np.mean(sil))
 
 
+def test_mean_squared_silhouette_reads_all_rows(spark, blobs):
+    want = K.silhouette_score(blobs, "key", "truth", FEATS).first()["mean_s_squared"]
+    assert K.mean_squared_silhouette(blobs, "truth", FEATS) == pytest.approx(want)
+    assert K.mean_squared_silhouette(blobs.where("truth = 0"), "truth", FEATS) is None
+
+
 def test_adjusted_rand_index_matches_formula(spark, blobs):
     pdf = blobs.toPandas()
     other = (pdf["a"] > 2.5).astype(int) + 2 * (pdf["b"] > 2.5).astype(int)
