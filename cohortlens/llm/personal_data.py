@@ -110,7 +110,7 @@ def find_patterns(docs: DataFrame, width: int = 60) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, found: DataFrame, width: int = 60, min_contexts: int = 3,
                     min_disclosure: float = 0.9) -> DataFrame:
-    """``text_key, start, end`` of the terms beside protected values that give them away.
+    """``doc_id, text_key, start, end`` of the terms beside protected values that give them away.
 
     Terms lie wholly within ``width`` characters of a value.  With n(t, e) the times that
     term t stands beside value e, n(t) its occurrences in the corpus, n(e) the terms
@@ -121,8 +121,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, width: int = 60, min_cont
     cut_left = F.col("hit.start") > width
     cut_right = F.length("hit.right") == width
     near = (found.where("text_key is not null")
-            .select("text_key", F.explode("found").alias("hit"))
-            .select("text_key", F.struct("hit.kind", "hit.value").alias("entity"),
+            .select("doc_id", "text_key", F.explode("found").alias("hit"))
+            .select("doc_id", "text_key", F.struct("hit.kind", "hit.value").alias("entity"),
                     F.xxhash64("hit.left", "hit.right").alias("context"),
                     F.explode(F.array(
                         F.struct(F.col("hit.left").alias("text"), cut_left.alias("cut_first"),
@@ -133,7 +133,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, width: int = 60, min_cont
             .select("*", F.explode(spans_of(F.col("side.text"), _TERM)).alias("term"))
             .where("not (side.cut_first and term.start = 0)")
             .where("not (side.cut_last and term.end = length(side.text))")
-            .select("text_key", "entity", "context", lower_ascii(F.col("term.value")).alias("term"),
+            .select("doc_id", "text_key", "entity", "context", lower_ascii(F.col("term.value")).alias("term"),
                     (F.col("side.at") + F.col("term.start")).alias("start"),
                     (F.col("side.at") + F.col("term.end")).alias("end")))
     near = settled(near)
@@ -149,7 +149,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, width: int = 60, min_cont
     mutual = F.log(F.col("n_both") * float(n_all) / (F.col("n_term") * F.col("n_value")))
     revealing = (pairs.join(terms, "term").join(values, "entity")
                  .where((own > 0) & (mutual >= min_disclosure * own)).select("entity", "term"))
-    return near.join(revealing, ["entity", "term"]).select("text_key", "start", "end").distinct()
+    return near.join(revealing, ["entity", "term"]).select("doc_id", "text_key", "start", "end").distinct()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -159,10 +159,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     overlaps a pattern span is covered by it and not listed.
     """
     found = settled(find_patterns(docs))
-    marked = (revealing_terms(docs, found).groupBy(F.col("text_key").alias("marked_key"))
+    # By id as well as text, so that many copies of one text do not meet in one task.
+    marked = (revealing_terms(docs, found)
+              .groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key"))
               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms")))
     terms = F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>"))
-    return (found.join(marked, F.col("text_key") == F.col("marked_key"), "left")
+    return (found.join(marked, (F.col("text_key") == F.col("marked_key"))
+                       & F.col("doc_id").eqNullSafe(F.col("marked_id")), "left")
             .select("doc_id", "found", F.filter(terms, lambda term: ~F.exists(
                 "found", lambda hit: (hit["start"] < term["end"]) & (term["start"] < hit["end"])))
                 .alias("terms")))
