@@ -84,7 +84,7 @@ def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
 
     Null ids come after all others and do not mark each other; neither do rows with one id.
     """
-    # The id is recovered from ``doc``, so both joins below read one shuffle of the texts.
+    # The id is recovered from ``doc``, so the joins below read one shuffle of the texts.
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"),
                         F.shiftright(F.crc32(F.coalesce("text", F.lit("")).cast("binary")), 1).cast("int")
                         .alias("text_key"), "text")
@@ -96,9 +96,7 @@ def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
                 yield doc, keys
 
     def segments(rows):
-        for doc, text_key, text, shared, copies in rows:
-            if text_key in (copies or ()):
-                continue
+        for doc, text_key, text, shared in rows:
             values, cut = symbols(text or b"")
             keys = window_keys(values, width, run)
             starts, ends = _edges(keys, width)
@@ -125,15 +123,17 @@ def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
     whole = texts.select("doc", "text_key", F.md5("text").alias("hash"))
     firsts = whole.groupBy("hash").agg(F.min("doc").alias("first"))
     copies = whole.join(firsts, "hash").where("first < doc").select("doc", "text_key")
+    copied = copies.groupBy(F.col("doc").alias("of")).agg(F.collect_set("text_key").alias("copies"))
+    # Copies say nothing that the first such text does not; left in, they would make all of it look shared.
+    fresh = (texts.join(copied, F.col("doc") == F.col("of"), "left")
+             .where(~F.coalesce(F.array_contains("copies", F.col("text_key")), F.lit(False))))
     by_key = Window.partitionBy("key")
-    shared = (map_rows(texts, ["doc", "text"], own_keys, {"doc": "long", "keys": "array<long>"}, 500)
+    shared = (map_rows(fresh, ["doc", "text"], own_keys, {"doc": "long", "keys": "array<long>"}, 500)
               .select("doc", F.explode("keys").alias("key"))
               .select("doc", "key", (F.min("doc").over(by_key) < F.max("doc").over(by_key)).alias("several"))
               .where("several").groupBy(F.col("doc").alias("of")).agg(F.collect_list("key").alias("keys")))
-    shared = shared.join(copies.groupBy(F.col("doc").alias("of")).agg(F.collect_set("text_key").alias("copies")),
-                         "of", "left")
     parts = map_rows(texts.join(shared, F.col("doc") == F.col("of")),
-                     ["doc", "text_key", "text", "keys", "copies"], segments,
+                     ["doc", "text_key", "text", "keys"], segments,
                      {"key": "long", "doc": "long", "text_key": "int", "starts": "binary", "part": "binary"})
     marks = (map_rows(parts.repartition("key").sortWithinPartitions("key", "doc"),
                       ["key", "doc", "text_key", "starts", "part"], compare,

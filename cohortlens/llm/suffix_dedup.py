@@ -17,28 +17,39 @@ from pyspark.sql import DataFrame
 from cohortlens.llm.repeats import repeated_windows
 
 
+def _longer(before: np.ndarray, count: int) -> np.ndarray:
+    """Where each suffix stands once the byte before it is put in front; ``count`` are empty."""
+    ranks = np.empty(len(before), np.int32)
+    ranks[np.argsort(before, kind="stable")] = np.arange(
+        count - np.count_nonzero(before == 0), count + np.count_nonzero(before), dtype=np.int32)
+    return ranks
+
+
 def suffix_order(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where each suffix of the texts ``data[starts:ends]`` begins, in suffix order.
 
     Equal suffixes stand in the order of their texts; empty suffixes are left out.
     """
-    count = len(starts)
-    before = np.zeros(count, np.uint16)  # the transform: the byte before each suffix, plus one
-    begins = ends.astype(np.int32)
+    count, sizes = len(starts), ends - starts
+    symbols = data.astype(np.uint8 if data.max(initial=0) < 255 else np.uint16) + 1
+    before = np.zeros(count, symbols.dtype)  # the transform: the byte before each suffix, plus one
     place = np.arange(count)  # of each text's latest suffix
-    for back in range(1, int((ends - starts).max(initial=0)) + 1):
-        active = np.flatnonzero(ends - starts >= back)
-        at = ends[active] - back
-        before[place[active]] = data[at].astype(np.uint16) + 1
-        ranks = np.empty(len(before), np.int32)
-        ranks[np.argsort(before, kind="stable")] = np.arange(len(before), dtype=np.int32)
-        new = count + ranks[place[active]] - np.count_nonzero(before == 0)
+    rounds = range(1, int(sizes.max(initial=0)) + 1)
+    for back in rounds:
+        active = np.flatnonzero(sizes >= back)
+        before[place[active]] = symbols[ends[active] - back]
+        new = _longer(before, count)[place[active]]
         old = np.ones(len(before) + len(active), bool)
         old[new] = False
-        grown, where = np.zeros(len(old), np.uint16), np.empty(len(old), np.int32)
-        grown[old], where[old], where[new] = before, begins, at
-        before, begins = grown, where
-        place[active] = new
+        grown = np.zeros(len(old), symbols.dtype)
+        grown[old] = before
+        before, place[active] = grown, new
+    # The finished transform leads from each text's empty suffix through all longer ones.
+    longer, place, begins = _longer(before, count), np.arange(count), np.empty(len(before), np.int32)
+    for back in rounds:
+        active = np.flatnonzero(sizes >= back)
+        place[active] = longer[place[active]]
+        begins[place[active]] = ends[active] - back
     return begins[count:]
 
 
