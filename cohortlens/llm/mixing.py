@@ -3,19 +3,24 @@
 Each source gets a target number of words.  A document's expected number of copies
 is its source's target over its source's size: the whole part is taken for certain,
 and the rest is an inclusion probability.  Documents are ranked by their random odds
-over their inclusion odds, and taken in that order until the source's size is met.
+over their inclusion odds, and taken in that order until the source's size is met;
+one that is larger than what is missing is passed over.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import WORD, settled
+from cohortlens.llm.texts import WORD, map_rows, settled
 
 #: No document is taken more often than this.
 MAX_COPIES = 3
-_BINS = 4096
+#: Documents of a source that are put in order together, about.
+_BIN_DOCS = 10_000
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -52,17 +57,66 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
                     F.least("most", F.col("weight") * F.col("level")).alias("target")))
 
 
+def _fitting(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Of each source's documents in order, those that fit what is still missing."""
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        left = None
+        for source, doc_id, words, missing in group:
+            left = missing if left is None else left
+            if words <= left:
+                left -= words
+                yield None if source is None else source.decode(), doc_id, words
+
+
+def _taken_in_order(ranked: DataFrame) -> DataFrame:
+    """``from_source, doc_id, words`` of the documents that fit, in rank order, into ``rest``.
+
+    Each round takes whole bins up to the one where what is missing runs out, goes through
+    that bin document by document, and leaves what is still missing to the bins after it.
+    """
+    taken = []
+    state = settled(ranked.select("from_source", F.col("rest").alias("missing"), F.lit(-1).cast("long").alias("done"))
+                    .distinct().where("missing >= 1"))
+    while state.head(1):
+        now = state.withColumnRenamed("from_source", "of")
+        fitting = (ranked.join(F.broadcast(now), ranked["from_source"].eqNullSafe(now["of"]))
+                   .where("bin > done and words <= missing").drop("of"))
+        up_to = Window.partitionBy("from_source").orderBy("bin")
+        cuts = settled(fitting.groupBy("from_source", "bin", "missing").agg(F.sum("words").alias("words"))
+                       .withColumn("before", F.sum("words").over(up_to) - F.col("words"))
+                       .where("before + words > missing")
+                       .groupBy("from_source").agg(F.min(F.struct("bin", (F.col("missing") - F.col("before")).alias("left")))
+                                                   .alias("cut"))
+                       .select(F.col("from_source").alias("of"), F.col("cut.bin").alias("cut_bin"), F.col("cut.left").alias("left")))
+        placed = fitting.join(F.broadcast(cuts), fitting["from_source"].eqNullSafe(cuts["of"]), "left")
+        inside = settled(map_rows(
+            placed.where("bin = cut_bin").repartition("from_source").sortWithinPartitions("from_source", "rank", "doc_id"),
+            ["from_source", "doc_id", "words", "left"], _fitting,
+            {"from_source": "string", "doc_id": "long", "words": "long"}))
+        taken += [placed.where("cut_bin is null or bin < cut_bin").select("from_source", "doc_id", "words"), inside]
+        filled = inside.groupBy(F.col("from_source").alias("filled_source")).agg(F.sum("words").alias("filled"))
+        state = settled(cuts.join(filled, cuts["of"].eqNullSafe(filled["filled_source"]), "left")
+                        .select(F.col("of").alias("from_source"),
+                                (F.col("left") - F.coalesce("filled", F.lit(0))).alias("missing"),
+                                F.col("cut_bin").alias("done"))
+                        .where("missing >= 1"))
+    out = ranked.select("from_source", "doc_id", "words").limit(0)
+    for part in taken:
+        out = out.unionByName(part)
+    return settled(out)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
     """``doc_id, size, source_size, target, copies, taken`` of every document.
 
     ``taken`` is the words that the mix takes of the document, repeats counted.  The
-    draw depends on the id and the seed alone, so reruns agree; repeated rows draw
-    alike.  Documents are taken in rank order as long as they fit, and one more per
-    source whose size comes closest to what is missing.  Null texts have size 0;
-    documents of size 0 take no words.
+    draw depends on the id and the seed alone, so reruns agree; rows of a source that
+    share an id are taken together.  Documents are taken in rank order, without those that
+    are larger than what is missing, and one more per source if that comes closer to the
+    target.  Null texts have size 0; documents of size 0 take no words.
 
-    Sources are summed in bins of the rank, and only the one bin that holds the cut is
-    put in order, so a source with most of the rows needs no large sort.
+    Sources are summed in bins of the rank, and only bins where a source's target may be
+    met are put in order, so a source with most of the rows needs no large sort.
     """
     sizes = settled(with_sizes(docs))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -72,40 +126,35 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
                        F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
                    .withColumn("chance", F.col("rest") / F.greatest("source_size", F.lit(1)))
                    .withColumnRenamed("source", "from_source"))
-    # Random odds over inclusion odds, brought to the range 0 to 1.
+    # Random odds over inclusion odds.  A source's documents have one chance, so bins of
+    # the draw are bins of the rank, and evenly filled.
     draw = ((F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(seed)), 11)
              + F.lit(0.5)) / float(2 ** 53))
     odds = draw / (1 - draw) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12))
-    ranked = (sizes.join(plan, sizes["source"].eqNullSafe(plan["from_source"]))
-              .withColumn("rank", odds / (1 + odds))
-              .withColumn("bin", F.floor(F.col("rank") * _BINS)))
-
-    up_to = Window.partitionBy("from_source").orderBy("bin")
-    cut_bins = (ranked.groupBy("from_source", "bin", "rest").agg(F.sum("size").alias("words"))
-                .withColumn("before", F.sum("words").over(up_to) - F.col("words"))
-                .where("before + words > rest")
-                .groupBy("from_source").agg(F.min(F.struct("bin", "before")).alias("cut"))
-                .select(F.col("from_source").alias("cut_source"), F.col("cut.bin").alias("cut_bin"),
-                        F.col("cut.before").alias("before")))
-    in_order = Window.partitionBy("from_source").orderBy("rank", "doc_id")
-    first_out = (ranked.join(cut_bins, ranked["from_source"].eqNullSafe(cut_bins["cut_source"])
-                             & (ranked["bin"] == cut_bins["cut_bin"]))
-                 .withColumn("end", F.col("before") + F.sum("size").over(in_order))
-                 .where("end > rest").groupBy("from_source", "rest")
-                 .agg(F.min(F.struct("rank", "doc_id", (F.col("end") - F.col("size")).alias("filled"))).alias("out"))
-                 .select(F.col("from_source").alias("out_source"), F.col("out.rank").alias("out_rank"),
-                         (F.col("rest") - F.col("out.filled")).alias("missing")))
-    first_out = settled(first_out)
-    placed = ranked.join(first_out, ranked["from_source"].eqNullSafe(first_out["out_source"]), "left")
-    off = F.abs(F.col("size") - F.col("missing"))
-    filler = settled(placed.where("rank >= out_rank").where(off < F.col("missing"))
-                     .groupBy("from_source").agg(F.min(F.struct(off.alias("off"), "rank", "doc_id")).alias("filler"))
-                     .select(F.col("from_source").alias("fill_source"), F.col("filler.doc_id").alias("fill_id")))
-    more = (F.coalesce(F.col("rank") < F.col("out_rank"), F.lit(False))
-            | F.coalesce(F.col("doc_id") == F.col("fill_id"), F.lit(False))).cast("int")
-    copies = F.col("whole") + more
-    return (placed.join(filler, placed["from_source"].eqNullSafe(filler["fill_source"]), "left")
-            .select("doc_id", "size", "source_size", "target", copies.alias("copies"),
+    units = sizes.where("size > 0").groupBy("source", "doc_id").agg(F.sum("size").alias("words"))
+    bins = sizes.groupBy(F.col("source").alias("bin_source")).agg(F.ceil(F.count("*") / _BIN_DOCS).alias("bins"))
+    bins = plan.join(bins, plan["from_source"].eqNullSafe(bins["bin_source"])).drop("bin_source")
+    ranked = settled(units.join(F.broadcast(bins), units["source"].eqNullSafe(bins["from_source"]))
+                     .select("from_source", "doc_id", "words", "rest", odds.alias("rank"),
+                             F.floor(draw * F.col("bins")).alias("bin")))
+
+    chosen = _taken_in_order(ranked).select(
+        F.col("from_source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("words").alias("in_words"))
+    sums = chosen.groupBy(F.col("in_source").alias("sum_source")).agg(F.sum("in_words").alias("filled"))
+    left = (ranked.join(chosen, ranked["from_source"].eqNullSafe(chosen["in_source"])
+                        & ranked["doc_id"].eqNullSafe(chosen["in_id"]), "left_anti"))
+    missing = F.col("rest") - F.coalesce("filled", F.lit(0))
+    off = F.abs(F.col("words") - missing)
+    filler = (left.join(F.broadcast(sums), left["from_source"].eqNullSafe(sums["sum_source"]), "left")
+              .where(off < missing)
+              .groupBy("from_source").agg(F.min(F.struct(off.alias("off"), "rank", "doc_id")).alias("filler"))
+              .select(F.col("from_source").alias("in_source"), F.col("filler.doc_id").alias("in_id")))
+    more = chosen.select("in_source", "in_id").unionByName(filler).withColumn("more", F.lit(1))
+    copies = F.col("whole") + F.when(F.col("size") > 0, F.coalesce("more", F.lit(0))).otherwise(0)
+    return (sizes.join(more, sizes["source"].eqNullSafe(more["in_source"])
+                       & sizes["doc_id"].eqNullSafe(more["in_id"]), "left")
+            .join(F.broadcast(plan), sizes["source"].eqNullSafe(plan["from_source"]))
+            .select("doc_id", "size", plan["source_size"], "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
 
 
