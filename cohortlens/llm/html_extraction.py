@@ -1,7 +1,8 @@
 """Main text of web pages by consensus of a host's pages.
 
-Each page's containers are scored by the prose in them, and the best one votes for
-its generalised path of tags and classes.  The votes are counted per host; then each
+Each page's containers are scored by the prose in them, less if their tags or names
+speak against an article, and the best one votes for its generalised path of tags and
+classes.  The votes are counted per host; then each
 page is read again and the containers on its host's winning path give the text.
 """
 
@@ -9,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +30,11 @@ _CONTAINERS = frozenset("article aside body button details dialog div dl fieldse
                         "table td template ul video audio canvas".split())
 #: Elements whose content is no markup.
 _RAW = frozenset("script style textarea title xmp".split())
-#: Elements that are never part of an article.
-_OTHER = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript "
-                   "object select svg template video".split())
-#: Words in a class, id or role that mark a part of the page that is no article.
+#: Elements whose text is no text of the page.
+_HIDDEN = frozenset("audio button canvas head iframe noscript object select svg template video".split())
+#: Elements that seldom hold an article, though some pages lie in one as a whole.
+_OTHER = frozenset("aside dialog footer form header menu nav".split())
+#: Words in a class, id or role that speak for a part of the page that is no article.
 _OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disclaimer disqus footer gdpr header masthead menu modal nav navbar "
@@ -46,19 +50,26 @@ _BLANK = re.compile(r"\s+")
 
 
 class _Container:
-    __slots__ = ("tag", "path", "skip", "parent", "words", "article", "prose")
+    __slots__ = ("tag", "path", "hidden", "other", "parent", "article", "prose", "worth")
 
     def __init__(self, tag: str, attributes: str, parent: _Container | None):
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
         words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(named.values())).lower()))
         first = re.sub(r"[0-9]+", "#", (named.get("class") or named.get("id") or "").strip().lower())
-        self.tag, self.parent, self.prose = tag, parent, 0.0
+        self.tag, self.parent, self.prose, self.worth = tag, parent, 0.0, 0
         self.article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
-        self.skip = (parent is not None and parent.skip) or tag in _OTHER or (
-            tag not in ("html", "body") and bool(words & _OTHER_WORDS))
+        self.hidden = (parent is not None and parent.hidden) or tag in _HIDDEN
+        self.other = tag in _OTHER or (tag not in ("html", "body") and bool(words & _OTHER_WORDS))
         step = tag + "".join(f".{word}" for word in sorted(first.split()))
         self.path = f"{parent.path}/{step}" if parent and parent.tag not in ("html", "body") else step
 
+    def around(self) -> Iterator[_Container]:
+        """This container and all that it lies in, from the inside out."""
+        at = self
+        while at is not None:
+            yield at
+            at = at.parent
+
 
 def _blocks(page: str):
     """``(container, text, linked characters)`` of each block of text in page order."""
@@ -106,7 +117,7 @@ def _blocks(page: str):
         elif name in _CONTAINERS and name != "html":
             if not closing:
                 if not tag[3].endswith("/"):
-                    at = _Container(name, tag[3], at)
+                    at = _Container(name, tag[3], root if name == "body" else at)
             else:
                 found = at
                 while found is not None and found.tag != name:
@@ -118,46 +129,72 @@ def _blocks(page: str):
         yield at, text, links
 
 
-def best_path(page: str) -> str | None:
-    """The generalised path of the container that holds the page's article."""
-    scored = {}
-    for container, text, links in _blocks(page):
-        if container.skip:
-            continue
+def _best(blocks: list[tuple]) -> _Container | None:
+    """The container with the most prose in and just below it.
+
+    What lies in a part that seems to be no article counts by the share of the page's
+    prose that the part holds: little in a menu, all of it in a form around the page.
+    """
+    scored, total = {}, 0
+    for container, text, links in blocks:
+        worth = max(len(text) - 2 * links, 0)
+        total += worth
+        for outer in container.around():
+            outer.worth += worth
+    for container, text, links in blocks:
         worth = max(len(text) - 2 * links, 0)
-        for share in (1.0, 0.5, 0.25):
-            if container is None:
-                break
-            container.prose += worth * share
-            scored[id(container)] = container
-            container = container.parent
+        if worth:
+            worth *= min((outer.worth for outer in container.around() if outer.other), default=total) / total
+        for outer, share in zip(islice(container.around(), 3), (1.0, 0.5, 0.25), strict=False):
+            outer.prose += worth * share
+            scored[id(outer)] = outer
     best = max(scored.values(), key=lambda c: (c.prose, c.tag != "html"), default=None)
-    if best is None or not best.prose:
+    return best if best is not None and best.prose else None
+
+
+def _article_path(best: _Container | None) -> str | None:
+    """The path of the outermost article around ``best``: an article's parts belong to it."""
+    if best is None:
         return None
-    above = best.parent
-    while above is not None:  # an article's parts belong to the article
-        if above.article and above.tag not in ("html", "body"):
-            best = above
-        above = above.parent
-    return best.path
+    path = best.path
+    for outer in best.around():
+        if outer.article and outer.tag not in ("html", "body"):
+            path = outer.path
+    return path
+
+
+def _page_blocks(page: str) -> list[tuple]:
+    return [block for block in _blocks(page) if not block[0].hidden]
+
+
+def best_path(page: str) -> str | None:
+    """The generalised path of the container that holds the page's article."""
+    return _article_path(_best(_page_blocks(page)))
 
 
 def text_on_path(page: str, path: str | None) -> str:
-    """The blocks inside containers on ``path``; if it has none, on the page's own best path."""
-    blocks = [(container, text) for container, text, _ in _blocks(page) if not container.skip]
+    """The blocks inside containers on ``path``; if it has none, on the page's own best path.
+
+    Parts inside that seem to be no article are left out, but never the page's best
+    container, what it lies in, or others on the same paths.
+    """
+    blocks = _page_blocks(page)
+    best = _best(blocks)
+    kept = {outer.path for outer in best.around()} if best else set()
 
     def inside(container, wanted):
-        while container is not None:
-            if container.path == wanted:
+        for outer in container.around():
+            if outer.path == wanted:
                 return True
-            container = container.parent
-        return False
+            if outer.other and outer.path not in kept:
+                return False
+        return wanted is None
 
-    text = " ".join(text for container, text in blocks if inside(container, path))
-    if text or not blocks:
+    text = " ".join(text for container, text, _ in blocks if path is not None and inside(container, path))
+    if text:
         return text
-    own = best_path(page)
-    return " ".join(text for container, text in blocks if own is None or inside(container, own))
+    own = _article_path(best)
+    return " ".join(text for container, text, _ in blocks if inside(container, own))
 
 
 def _host():
@@ -187,7 +224,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars``: the article of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out.  White space inside a block becomes one space, and blocks are
+    comments are left out, unless the page's article lies in what is named so.  White space inside a block becomes one space, and blocks are
     joined by one space.  A null or empty page gives an empty text; a null url counts as
     one host; repeated rows each get their row.
     """
