@@ -4,22 +4,27 @@ A window of ``width`` symbols is known by the smallest hash among the short runs
 symbols inside it, so equal windows have equal keys wherever they stand, and neighbours
 mostly share one.  A document falls into segments of windows with one key.  Only
 segments whose key occurs in several documents are compared, all those of one key
-together.
+together.  Where a key has too many different segments for that, they are dealt out again
+by their whole windows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_rows
+from cohortlens.llm.texts import map_rows, settled
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LAST = (1 << 63) - 1
+#: Different segments of one key that are compared in one task at most.
+_CROWD = 10_000
 
 
 def _runs(symbols: np.ndarray, length: int) -> np.ndarray:
@@ -66,6 +71,52 @@ def _edges(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(keys))
 
 
+def _compared(rows: Iterator[tuple], windows: Callable[[bytes], int],
+              compare: Callable[[Iterator[tuple]], Iterable[tuple]], most: int) -> Iterator[tuple]:
+    """What ``compare`` finds, a batch of keys at a time, and the segments of crowded keys.
+
+    The latter come with their ``part``, still to be compared.  Copies of one segment are
+    marked as they pass, so memory holds ``most`` different segments of a key.
+    """
+    batch = []
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        owners, own, crowded = {}, [], False
+        for row in group:
+            _, doc, text_key, starts, part = row
+            if owners.get(part, doc) != doc:
+                yield doc, text_key, starts, 0, windows(part), None
+            elif crowded:
+                yield doc, text_key, starts, 0, 0, part
+            else:
+                owners[part] = doc
+                own.append(row)
+                if len(own) > most:
+                    crowded = True
+                    yield from ((*one[1:4], 0, 0, one[4]) for one in own)
+                    own = []
+        if len(own) > 1:
+            batch += own
+        if len(batch) >= most:
+            yield from ((*mark, None) for mark in compare(iter(batch)))
+            batch = []
+    yield from ((*mark, None) for mark in compare(iter(batch)))
+
+
+def _by_window(crowded: DataFrame, symbols: Callable[[bytes], tuple[np.ndarray, Callable]], width: int) -> DataFrame:
+    """The windows of segments, each compared with its equals alone, that smaller ids have."""
+    def cut(rows):
+        for doc, text_key, starts, part in rows:
+            values, piece = symbols(part)
+            for at in range(len(values) - width + 1):
+                yield hashlib.md5(piece(at, at + width)).digest(), doc, text_key, starts, at, at + 1
+
+    windows = settled(map_rows(
+        crowded.repartition("doc", "starts"), ["doc", "text_key", "starts", "part"], cut,
+        {"window": "binary", "doc": "long", "text_key": "int", "starts": "binary", "first": "int", "last": "int"}))
+    owners = windows.groupBy("window").agg(F.min("doc").alias("owner"))
+    return windows.join(owners, "window").where("owner < doc").drop("window", "owner")
+
+
 def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
                      symbols: Callable[[bytes], tuple[np.ndarray, Callable]],
                      width: int, run: int,
@@ -135,10 +186,16 @@ def repeated_windows(docs: DataFrame, count: Callable[[bytes], int],
     parts = map_rows(texts.join(shared, F.col("doc") == F.col("of")),
                      ["doc", "text_key", "text", "keys"], segments,
                      {"key": "long", "doc": "long", "text_key": "int", "starts": "binary", "part": "binary"})
-    marks = (map_rows(parts.repartition("key").sortWithinPartitions("key", "doc"),
-                      ["key", "doc", "text_key", "starts", "part"], compare,
-                      {"doc": "long", "text_key": "int", "starts": "binary", "first": "int", "last": "int"})
-             .unionByName(copies, allowMissingColumns=True)
+    most = _CROWD
+    found = settled(map_rows(parts.repartition("key").sortWithinPartitions("key", "doc"),
+                             ["key", "doc", "text_key", "starts", "part"],
+                             lambda rows: _compared(rows, lambda part: count(part) - width + 1, compare, most),
+                             {"doc": "long", "text_key": "int", "starts": "binary", "first": "int", "last": "int",
+                              "part": "binary"}))
+    marks, crowded = found.where("part is null").drop("part"), found.where("part is not null")
+    if crowded.head(1):
+        marks = marks.unionByName(_by_window(crowded, symbols, width))
+    marks = (marks.unionByName(copies, allowMissingColumns=True)
              .groupBy(F.col("doc").alias("of"))
              .agg(F.collect_list(F.struct("text_key", "starts", "first", "last")).alias("marks")))
     return map_rows(texts.join(marks, F.col("doc") == F.col("of"), "left"),
