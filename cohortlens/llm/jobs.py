@@ -1,8 +1,8 @@
 """The text operators applied to a folder of Parquet tables.
 
 Each job takes ``(spark, base_dir)`` and reads whole tables: ``documents`` (doc_id,
-text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text).
+text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.centroid_clustering import cluster_vectors
+from cohortlens.llm.credentials import KINDS, STRONG, find_secrets
 from cohortlens.llm.decontamination import find_contamination
 from cohortlens.llm.exact_dedup import exact_groups
 from cohortlens.llm.html_extraction import extract_text
@@ -21,6 +23,7 @@ from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.substring_dedup import remove_repeated_passages
 from cohortlens.llm.suffix_dedup import remove_repeated_bytes
 from cohortlens.llm.texts import read_table
+from cohortlens.llm.whitening import whiten_vectors
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,3 +91,30 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     base = _listed(F.col("found"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
                         F.concat_ws(",", F.nullif(base, F.lit("")), F.nullif(_listed(terms), F.lit(""))).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 entries, and its distance from the centroid."""
+    return cluster_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    found = find_secrets(read_table(spark, base_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        kinds = F.array(*[F.lit(kind) for kind in KINDS])
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", kinds[span["rank"]], span["start"].cast("string"), span["end"].cast("string"))), ",")
+
+    ranks = F.transform("found", lambda span: span["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
+              for rank, kind in enumerate(STRONG)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
+                        listed(F.sort_array(F.concat("found", "linked"))).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, scaled to unit variance."""
+    rows = whiten_vectors(read_table(spark, base_dir, "embeddings"))
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
