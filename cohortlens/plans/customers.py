@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
 from cohortlens.operators import customers as C
+from cohortlens.operators.cohorts import cohort_retention as retention
 from cohortlens.operators.orders import CATEGORY_COLUMNS, PAYMENT_COLUMNS
 from cohortlens.operators.relational import preview
-from cohortlens.operators import orders as O
-from cohortlens.plans.orders import load, order_summary
+from cohortlens.plans.orders import order_summary
 
 DEFAULT_AS_OF = C.DEFAULT_AS_OF
 
 
 def visible_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The order summary of the orders visible at ``as_of``; the purchase
-    time cut is applied at the purchases scan, so later orders are never
-    summarised."""
-    return O.order_summary(load(spark, base_dir), visible_until=C.visibility_cutoff(as_of))
+    """The order summary of the orders visible at ``as_of``."""
+    return order_summary(spark, base_dir, visible_until=C.visibility_cutoff(as_of))
 
 
 def customer_summary(spark: SparkSession, base_dir: str,
@@ -64,6 +62,12 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.avg("review_score").alias("review_score_mean")))
 
 
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers won in each month, how many come back in later months and
+    what they spend."""
+    return retention(order_summary(spark, base_dir))
+
+
 def customer_flags(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ever underpaid, ever undelivered, ever paid in installments."""
     return customer_summary(spark, base_dir, as_of).select(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions import expressions as X
 from cohortlens.operators import orders as O
 from cohortlens.session import scratch_path
 from cohortlens.sources import tables as src
-from cohortlens.sources.order_summary import (read_order_summary,
+from cohortlens.sources.order_summary import (SavedSummary, load_saved_summary, read_order_summary,
                                               write_order_summary)
 
 
@@ -17,9 +18,17 @@ def load(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return src.read_tables(spark, base_dir, src.ORDER_TABLES)
 
 
-def order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order summary computed lazily from the raw tables."""
-    return O.order_summary(load(spark, base_dir))
+def order_summary(spark: SparkSession, base_dir: str, visible_until=None) -> DataFrame:
+    """The order summary, computed lazily from the raw tables in ``base_dir``
+    or read from the ``SavedSummary`` that is passed instead.
+
+    ``visible_until`` keeps the orders purchased until then; raw purchases are
+    cut at their scan, so later orders are never summarised."""
+    if isinstance(base_dir, SavedSummary):
+        saved = load_saved_summary(spark, base_dir)
+        return saved if visible_until is None else saved.where(
+            F.col("purchase_time") <= X.as_timestamp(visible_until))
+    return O.order_summary(load(spark, base_dir), visible_until=visible_until)
 
 
 def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

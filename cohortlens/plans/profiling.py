@@ -9,6 +9,7 @@ from cohortlens.operators import customers as C
 from cohortlens.operators import features as M
 from cohortlens.operators import profiling as P
 from cohortlens.operators import relational as R
+from cohortlens.operators.correlations import correlation_pairs
 from cohortlens.plans.customers import (DEFAULT_AS_OF, customer_features_as_of,
                                         customer_summary)
 from cohortlens.plans.orders import order_summary
@@ -107,6 +108,14 @@ def correlation_matrix(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                                 list(features or C.FEATURES))
 
 
+def customer_summary_correlations(spark: SparkSession, base_dir: str,
+                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Correlations between all numeric columns of the full customer table:
+    which measures repeat each other."""
+    checkpoint_root(spark)
+    return correlation_pairs(customer_summary(spark, base_dir, as_of).checkpoint())
+
+
 def pearson_pair(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                  x: str = "days_delivery_mean", y: str = "review_score_mean") -> DataFrame:
     """Pearson correlation of two customer summary columns, three places."""

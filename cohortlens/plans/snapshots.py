@@ -30,6 +30,7 @@ from cohortlens.plans.customers import DEFAULT_AS_OF
 from cohortlens.plans.orders import order_summary
 from cohortlens.session import checkpoint_root, path_join
 from cohortlens.sources import snapshots as store
+from cohortlens.sources.order_summary import SavedSummary
 from cohortlens.sources.tables import ORDER_TABLES, table_path
 
 PERIODS = 10
@@ -45,9 +46,10 @@ def series_dates(start=DEFAULT_AS_OF, periods: int = PERIODS,
 
 
 def input_version(spark: SparkSession, base_dir: str) -> str:
-    """A hash of the names, sizes and times of the order tables' files.  Only
-    the file listing is read."""
-    files = spark.read.format("binaryFile").load([table_path(base_dir, t) for t in ORDER_TABLES])
+    """A hash of the names, sizes and times of the files of the order tables or
+    the saved summary.  Only the file listing is read."""
+    paths = base_dir if isinstance(base_dir, SavedSummary) else [table_path(base_dir, t) for t in ORDER_TABLES]
+    files = spark.read.format("binaryFile").load(paths)
     version = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
     return version.lower()
 
