@@ -10,7 +10,6 @@ cluster number without any shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,9 +20,9 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
+from cohortlens.operators.blocks import BLOCK_ROWS, compare_blocks, pack, squared_distances
 from cohortlens.operators.profiling import box_stats, unpivot_features
 from cohortlens.session import ship_package
 
@@ -435,67 +434,45 @@ def mean_squared_silhouette(df: DataFrame, label: str, features: Sequence[str])
     return ClusteringEvaluator(predictionCol="_c", featuresCol="_x").evaluate(index.transform(rows))
 
 
-_SIL_SCHEMA = T.StructType([
-    T.StructField("_pk", T.StringType()), T.StructField("_pl", T.StringType()),
-    T.StructField("_ql", T.StringType()), T.StructField("_sd", T.DoubleType()),
-    T.StructField("_sd2", T.DoubleType()), T.StructField("_cnt", T.LongType())])
-
-
-def _block_sums(features: list[str]):
-    def run(probes: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-        if probes.empty or points.empty:
-            return pd.DataFrame({c: [] for c in _SIL_SCHEMA.fieldNames()})
-        p = probes[features].to_numpy(dtype=float)
-        q = points[features].to_numpy(dtype=float)
-        d2 = np.maximum(((p[:, None, :] - q[None, :, :]) ** 2).sum(axis=2), 0.0)
-        d = np.sqrt(d2)
-        labels = points["_l"].to_numpy()
-        out = []
-        for lab in pd.unique(labels):
-            m = labels == lab
-            out.append(pd.DataFrame({
-                "_pk": probes["_k"].to_numpy(), "_pl": probes["_l"].to_numpy(),
-                "_ql": lab, "_sd": d[:, m].sum(axis=1), "_sd2": d2[:, m].sum(axis=1),
-                "_cnt": np.full(len(p), int(m.sum()), dtype=np.int64)}))
-        return pd.concat(out, ignore_index=True)
-    return run
+def _label_sums(ids, probes, _, points):
+    """Per probe and label of the points: the sums of the distances and of their
+    squares, and the number of points.  The first entry of a place is its label."""
+    squares = squared_distances(probes[:, 1:], points[:, 1:])
+    distances = np.sqrt(squares)
+    labels = np.unique(points[:, 0])
+    parts = [(distances[:, mine].sum(axis=1), squares[:, mine].sum(axis=1), np.full(len(ids), mine.sum()))
+             for mine in (points[:, 0] == label for label in labels)]
+    return (np.tile(ids, len(labels)), np.tile(probes[:, 0].astype(np.int32), len(labels)),
+            np.repeat(labels.astype(np.int32), len(ids)), *(np.concatenate(column) for column in zip(*parts)))
 
 
 def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],
-               probes: DataFrame | None = None, block_rows: int = 2000) -> DataFrame:
+               probes: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Silhouette of each probe row against all rows, with Euclidean (s) and
     squared Euclidean (s_squared) distances.
 
-    Exact work is quadratic.  Rows are split into blocks of about
-    ``block_rows``; every (probe block, row block) pair is one task that
-    computes its distance matrix with NumPy and emits only per-probe,
-    per-label sums, so no pair of rows is ever materialised.  ``probes``
-    defaults to all rows; pass a sample to estimate the mean.
+    Exact work is quadratic.  Rows are packed into blocks of at most
+    ``block_rows``; every pair of a probe block and a row block is one task,
+    which returns only per-probe, per-label sums, so no pair of rows is ever
+    materialised.  ``probes`` defaults to all rows; pass a sample to estimate
+    the mean.  Labels are few, and only they reach the driver.
     """
-    features = list(features)
-    ship_package(df.sparkSession)
-    pts = (df.where(F.col(label).isNotNull())
-           .select(F.col(key).cast("string").alias("_k"),
-                   F.col(label).cast("string").alias("_l"),
-                   *[F.col(f).cast("double").alias(f) for f in features]))
-    prb = pts if probes is None else probes.select(
-        F.col(key).cast("string").alias("_k"), F.col(label).cast("string").alias("_l"),
-        *[F.col(f).cast("double").alias(f) for f in features])
-    n = pts.count()
-    n_p = n if probes is None else prb.count()
-    bq = max(1, math.ceil(n / block_rows))
-    bp = max(1, math.ceil(n_p / block_rows))
-    prb_rep = (prb.withColumn("_pb", F.pmod(F.xxhash64("_k"), F.lit(bp)))
-               .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    pts_rep = (pts.withColumn("_qb", F.pmod(F.xxhash64("_k", F.lit(1)), F.lit(bq)))
-               .withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(bp - 1)))))
-    # Fresh attributes, so the two sides of the cogroup never alias each other.
-    pts_rep = pts_rep.select(*[F.col(c).alias(c) for c in pts_rep.columns])
-    sums = (prb_rep.groupBy("_pb", "_qb").cogroup(pts_rep.groupBy("_pb", "_qb"))
-            .applyInPandas(_block_sums(features), _SIL_SCHEMA)
+    name = F.col(label).cast("string")
+    labels = [r[0] for r in df.where(F.col(label).isNotNull()).select(name).distinct().orderBy(name).collect()]
+    if not labels:
+        return df.sparkSession.createDataFrame([], f"{key} string, label string, s double, s_squared double")
+    code = F.array_position(F.array(*[F.lit(v) for v in labels]), name)
+
+    def packed(rows):
+        place = F.array(code.cast("double"), *[F.col(f).cast("double") for f in features])
+        return pack(rows.where(F.col(label).isNotNull()).select(F.col(key).cast("string").alias("id"),
+                                                                place.alias("place")), block_rows)
+
+    points = packed(df)
+    sums = (compare_blocks(points if probes is None else packed(probes), points, _label_sums,
+                           "_pk string, _pl int, _ql int, _sd double, _sd2 double, _cnt bigint")
             .groupBy("_pk", "_pl", "_ql")
-            .agg(F.sum("_sd").alias("_sd"), F.sum("_sd2").alias("_sd2"),
-                 F.sum("_cnt").alias("_cnt")))
+            .agg(F.sum("_sd").alias("_sd"), F.sum("_sd2").alias("_sd2"), F.sum("_cnt").alias("_cnt")))
     own = F.col("_ql") == F.col("_pl")
     per = sums.groupBy("_pk", "_pl").agg(
         F.sum(F.when(own, F.col("_sd"))).alias("_a_sum"),
@@ -511,7 +488,7 @@ def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],
                 .when(F.greatest(a, bb) == 0, F.lit(0.0))
                 .otherwise((bb - a) / F.greatest(a, bb)))
 
-    return per.select(F.col("_pk").alias(key), F.col("_pl").alias("label"),
+    return per.select(F.col("_pk").alias(key), F.element_at(F.array(*[F.lit(v) for v in labels]), F.col("_pl")).alias("label"),
                       F.when(F.col("_b").isNotNull(), s_of("_a_sum", "_b")).alias("s"),
                       F.when(F.col("_b2").isNotNull(), s_of("_a2_sum", "_b2"))
                       .alias("s_squared"))

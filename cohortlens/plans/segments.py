@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import customers as C
 from cohortlens.operators import features as M
 from cohortlens.operators import segments as K
+from cohortlens.operators.merge_tree import merge_tree
 from cohortlens.plans.customers import (DEFAULT_AS_OF, customer_features_as_of,
                                         customer_summary)
 from cohortlens.plans.profiling import _scaled
@@ -164,6 +165,13 @@ def hierarchical_segments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     return node_sizes(labels)
 
 
+def segment_merge_tree(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The tree of customers from the bottom up: each merge with its Ward
+    distance and the number of customers under it.  A large step between the
+    distances of the last merges shows how many segments there are."""
+    return merge_tree(_scaled(spark, base_dir, as_of), C.KEY, M.SCALED_FEATURES)
+
+
 def _candidate_labels(spark, base_dir, as_of):
     """(name, algorithm, feature set, features, labelled rows) per candidate."""
     from cohortlens.operators.density import density_segments as dbscan

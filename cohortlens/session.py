@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,6 +75,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept as Parquet in the shared
+    checkpoint folder until the application ends.
+
+    Loops use it to cut lineage: unlike after ``checkpoint``, the planner knows
+    the size of the stored table, so estimates do not pile up from round to
+    round.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_join(base: str, *parts: str) -> str:
     """Join storage paths with '/', keeping URI schemes intact."""
     out = base.rstrip("/")
