@@ -1,17 +1,18 @@
 """Personal data: patterns, and terms that give a protected value away.
 
-Addresses, IP numbers, card and phone numbers are found by pattern.  Around each
-value, the corpus is asked which terms reveal it: a term's pointwise mutual
-information with the value, over the value's own information, is 1 when the term
-occurs with that value alone.  Terms above a threshold are marked for removal too.
-All of it is Spark SQL expressions.
+Addresses, IP numbers, card and phone numbers are found by pattern.  A name or a rare
+word in the same text can reveal such a value just as well, so the corpus is asked how
+much each term tells: the pointwise mutual information of term and value over the
+value's own information is 1 when the term occurs in texts with that value alone.
+Terms that tell too much are marked for removal in those texts.  All of it is Spark SQL
+expressions.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.texts import lower_ascii, settled
@@ -30,11 +31,15 @@ PATTERNS = {
 #: What a text must hold for a pattern to match at all.
 _SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
-#: Terms are runs of at least four letters or non-ASCII characters.
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{4,}"
+#: A character of a term: a letter, or any character beyond ASCII.
+_LETTER = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
+_OTHER = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
+#: Between a term and what is around it.
+_EDGE = rf"(?<={_LETTER})(?={_OTHER})|(?<={_OTHER})(?={_LETTER})"
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
-_FOUND = "array<struct<kind:string,start:int,end:int,value:string,left:string,right:string>>"
+_FOUND = "array<struct<kind:string,start:int,end:int,value:string>>"
+_TERMS = "array<struct<start:int,end:int>>"
 
 
 def _digits(value: Column) -> Column:
@@ -81,94 +86,95 @@ def spans_of(text: Column, pattern: str, valid=lambda value: F.lit(True)) -> Col
     return F.aggregate(steps, empty, add, lambda acc: acc["spans"])
 
 
-def _in_context(text: Column, kind: str, width: int):
-    """Turns a span into one with its kind and the ``width`` characters on either side."""
-    def add(span):
-        left = F.substring(text, F.greatest(span["start"] - width, F.lit(0)) + 1,
-                           F.least(span["start"], F.lit(width)))
-        return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"),
-                        span["end"].alias("end"), span["value"].alias("value"), left.alias("left"),
-                        F.substring(text, span["end"] + 1, F.lit(width)).alias("right"))
-    return add
+def _of_kind(kind: str, span: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+                    span["value"].alias("value"))
 
 
-def find_patterns(docs: DataFrame, width: int = 60) -> DataFrame:
-    """``doc_id, found, text_key``: the valid spans of all kinds, with the text around them.
+def find_patterns(docs: DataFrame) -> DataFrame:
+    """``doc_id, found, text_key, text``: the valid spans of all kinds.
 
-    ``text_key`` is a hash of the text, or null where nothing was found.
+    ``text_key`` is a hash of the text; it and ``text`` are null where nothing was found.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = []
     for kind, pattern in PATTERNS.items():
         sign = text.contains(_SIGNS[kind]) if _SIGNS[kind] else text.rlike(r"[0-9][\x20-]?[0-9]")
         spans = spans_of(text, pattern, partial(_valid, kind))
-        kinds.append(F.when(sign, F.transform(spans, _in_context(text, kind, width)))
-                     .otherwise(F.array().cast(_FOUND)))
-    return docs.select("doc_id", F.concat(*kinds).alias("found"), F.md5(text).alias("text_key")).select(
-        "doc_id", "found", F.when(F.size("found") > 0, F.col("text_key")).alias("text_key"))
+        kinds.append(F.when(sign, F.transform(spans, partial(_of_kind, kind))).otherwise(F.array().cast(_FOUND)))
+    some = F.size("found") > 0
+    return docs.select("doc_id", F.concat(*kinds).alias("found"), text.alias("text")).select(
+        "doc_id", "found", F.when(some, F.md5("text")).alias("text_key"), F.when(some, F.col("text")).alias("text"))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, width: int = 60, min_contexts: int = 3,
-                    min_disclosure: float = 0.9) -> DataFrame:
-    """``doc_id, text_key, start, end`` of the terms beside protected values that give them away.
+def term_frequencies(docs: DataFrame) -> DataFrame:
+    """``term, n_term``: the different texts that hold each term, copies counted once.
 
-    Terms lie wholly within ``width`` characters of a value.  With n(t, e) the times that
-    term t stands beside value e, n(t) its occurrences in the corpus, n(e) the terms
-    beside e and N all terms, the disclosure is the mutual information
-    ln(n(t, e) N / (n(t) n(e))) over the value's own ln(N / n(e)).  Only terms seen in
-    ``min_contexts`` different contexts count, so copies of one text are no evidence.
+    The empty term stands for the text itself, so its row has the number of texts.
     """
-    cut_left = F.col("hit.start") > width
-    cut_right = F.length("hit.right") == width
-    near = (found.where("text_key is not null")
-            .select("doc_id", "text_key", F.explode("found").alias("hit"))
-            .select("doc_id", "text_key", F.struct("hit.kind", "hit.value").alias("entity"),
-                    F.xxhash64("hit.left", "hit.right").alias("context"),
-                    F.explode(F.array(
-                        F.struct(F.col("hit.left").alias("text"), cut_left.alias("cut_first"),
-                                 F.lit(False).alias("cut_last"),
-                                 F.greatest(F.col("hit.start") - width, F.lit(0)).alias("at")),
-                        F.struct(F.col("hit.right").alias("text"), F.lit(False).alias("cut_first"),
-                                 cut_right.alias("cut_last"), F.col("hit.end").alias("at")))).alias("side"))
-            .select("*", F.explode(spans_of(F.col("side.text"), _TERM)).alias("term"))
-            .where("not (side.cut_first and term.start = 0)")
-            .where("not (side.cut_last and term.end = length(side.text))")
-            .select("doc_id", "text_key", "entity", "context", lower_ascii(F.col("term.value")).alias("term"),
-                    (F.col("side.at") + F.col("term.start")).alias("start"),
-                    (F.col("side.at") + F.col("term.end")).alias("end")))
-    near = settled(near)
-    pairs = (near.groupBy("entity", "term")
-             .agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
-             .where(F.col("contexts") >= min_contexts))
-    terms = settled(docs.select(F.explode(F.regexp_extract_all(
-        lower_ascii(F.coalesce("text", F.lit(""))), F.lit(_TERM), F.lit(0))).alias("term"))
-        .groupBy("term").agg(F.count("*").alias("n_term")))
-    n_all = terms.agg(F.coalesce(F.sum("n_term"), F.lit(0))).first()[0]
-    values = near.groupBy("entity").agg(F.count("*").alias("n_value"))
+    texts = (docs.where("text <> ''").select(F.md5("text").alias("text_key"), lower_ascii(F.col("text")).alias("text"))
+             .dropDuplicates(["text_key"]))
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.split("text", f"{_OTHER}+")))
+    return texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+
+
+def revealing_terms(docs: DataFrame, found: DataFrame, min_disclosure: float = 0.95) -> DataFrame:
+    """``text_key, terms``: where terms stand that give away a value of the same text.
+
+    With N different texts, n(e) of them with value e, n(t) with term t and n(t, e) with
+    both, the disclosure is ln(N n(t, e) / (n(t) n(e))) over the value's own information
+    ln(N / n(e)).  Values that occur in the same texts are one case, so a long list of
+    them costs no more than one.
+    """
+    texts = found.where("text_key is not null").select("text_key", "found", "text").dropDuplicates(["text_key"])
+    # Terms and what lies between them in turn: their lengths add up to their places.
+    upto = F.sum(F.length("piece")).over(Window.partitionBy("text_key").orderBy("at"))
+    places = settled(texts.select("text_key", F.posexplode(F.split("text", _EDGE)).alias("at", "piece"))
+                     .select("text_key", "piece", upto.cast("int").alias("end"))
+                     .where(F.col("piece").rlike(f"^{_LETTER}"))
+                     .select("text_key", lower_ascii(F.col("piece")).alias("term"),
+                             (F.col("end") - F.length("piece")).alias("start"), "end"))
+    frequencies = settled(term_frequencies(docs))
+    n_all = frequencies.where("term = ''").agg(F.coalesce(F.max("n_term"), F.lit(0))).first()[0]
+
+    values = texts.select("text_key", F.explode(F.array_distinct(F.transform(
+        "found", lambda hit: F.struct(hit["kind"], hit["value"])))).alias("value"))
+    in_texts = values.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("text_key")).alias("case"))
+    cases = values.join(in_texts, "value").select("text_key", "case", "n_value").distinct()
     own = F.log(F.lit(float(n_all)) / F.col("n_value"))
+    # A term in more texts than this stays below the threshold, even if each holds the value.
+    most = F.col("n_value") * F.exp((1 - min_disclosure) * own) * (1 + 1e-9)
+    both = settled(places.select("text_key", "term").distinct().join(frequencies, "term").join(cases, "text_key")
+                   .where((own > 0) & (F.col("n_term") <= most)))
     mutual = F.log(F.col("n_both") * float(n_all) / (F.col("n_term") * F.col("n_value")))
-    revealing = (pairs.join(terms, "term").join(values, "entity")
-                 .where((own > 0) & (mutual >= min_disclosure * own)).select("entity", "term"))
-    return near.join(revealing, ["entity", "term"]).select("doc_id", "text_key", "start", "end").distinct()
+    telling = (both.groupBy("case", "n_value", "term", "n_term").agg(F.count("*").alias("n_both"))
+               .where(mutual >= (min_disclosure - 1e-9) * own).select("case", "n_value", "term"))
+    marked = both.join(telling, ["case", "n_value", "term"]).select("text_key", "term").distinct()
+    return (places.join(marked, ["text_key", "term"]).groupBy("text_key")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms")))
+
+
+#: Rows of one text are dealt over so many groups when they meet its terms.
+_DEALT = 32
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_disclosure: float = 0.95) -> DataFrame:
     """``doc_id, found, terms``: pattern spans and revealing terms of each whole text.
 
     Null texts are empty and have none; repeated rows each get their row.  A term that
-    overlaps a pattern span is covered by it and not listed.
+    overlaps a pattern span is covered by it and not listed.  What a term reveals is
+    measured against the whole table, so a table with a single text has no terms.
     """
     found = settled(find_patterns(docs))
-    # By id as well as text, so that many copies of one text do not meet in one task.
-    marked = (revealing_terms(docs, found)
-              .groupBy(F.col("doc_id").alias("marked_id"), F.col("text_key").alias("marked_key"))
-              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms")))
-    terms = F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>"))
-    return (found.join(marked, (F.col("text_key") == F.col("marked_key"))
-                       & F.col("doc_id").eqNullSafe(F.col("marked_id")), "left")
-            .select("doc_id", "found", F.filter(terms, lambda term: ~F.exists(
-                "found", lambda hit: (hit["start"] < term["end"]) & (term["start"] < hit["end"])))
-                .alias("terms")))
+    none = F.array().cast(_TERMS)
+    # Many copies of one text must not meet in one task.
+    marked = (revealing_terms(docs, found, min_disclosure)
+              .select("text_key", "terms", F.explode(F.sequence(F.lit(0), F.lit(_DEALT - 1))).alias("part")))
+    some = (found.where("text_key is not null").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(_DEALT)).cast("int"))
+            .join(marked, ["text_key", "part"], "left"))
+    return found.where("text_key is null").select("doc_id", "found", none.alias("terms")).unionByName(
+        some.select("doc_id", "found", F.filter(F.coalesce("terms", none), lambda term: ~F.exists(
+            "found", lambda hit: (hit["start"] < term["end"]) & (term["start"] < hit["end"]))).alias("terms")))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -181,8 +187,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     spans = F.sort_array(F.concat(
         F.transform("found", lambda hit: F.struct(hit["start"].alias("start"), hit["end"].alias("end"), hit["kind"].alias("kind"))),
         F.transform("terms", lambda term: F.struct(term["start"].alias("start"), term["end"].alias("end"), F.lit("term").alias("kind")))))
-    edits = (found.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0)
-             .groupBy(F.col("doc_id").alias("edit_id")).agg(F.first("spans").alias("spans")))
+    edits = (found.select("doc_id", spans.alias("_spans")).where(F.size("_spans") > 0)
+             .groupBy(F.col("doc_id").alias("_edit_id")).agg(F.first("_spans").alias("_spans")))
 
     def replace(acc, span):
         gap = F.substring("text", acc["at"] + 1, span["start"] - acc["at"])
@@ -192,9 +198,9 @@ def sanitise(docs: DataFrame) -> DataFrame:
             F.struct(F.greatest(acc["at"], span["end"]).alias("at"), acc["parts"].alias("parts")))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("spans", start, replace, lambda acc: F.concat(
+    clean = F.aggregate("_spans", start, replace, lambda acc: F.concat(
         F.array_join(acc["parts"], ""), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
     key = F.struct("doc_id", F.md5("text").alias("key"))
-    return (docs.join(edits, key.eqNullSafe(F.col("edit_id")), "left")
-            .select(*[F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean).alias("text")
+    return (docs.join(edits, key.eqNullSafe(F.col("_edit_id")), "left")
+            .select(*[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean).alias("text")
                       if name == "text" else docs[name] for name in docs.columns]))
