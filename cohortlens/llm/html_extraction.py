@@ -41,6 +41,8 @@ _OTHER_WORDS = frozenset(
     "navigation newsletter notice notices notification pagination popup promo promotion related "
     "replies reply responses share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Those of them that can also name a section of an article, as in related-work.
+_DOUBTFUL_WORDS = frozenset("ad banner header notice notices promotion related responses share sharing social".split())
 #: Words in a class or id that mark the whole article.
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -49,20 +51,35 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _BLANK = re.compile(r"\s+")
 
 
+#: Characters of prose that a section of an article has at least.
+_SOME_PROSE = 120
+
+
 class _Container:
-    __slots__ = ("tag", "path", "hidden", "other", "parent", "article", "prose", "worth")
+    __slots__ = ("tag", "path", "hidden", "other", "doubtful", "parent", "article", "prose", "worth", "length")
 
     def __init__(self, tag: str, attributes: str, parent: _Container | None):
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
         words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(named.values())).lower()))
         first = re.sub(r"[0-9]+", "#", (named.get("class") or named.get("id") or "").strip().lower())
-        self.tag, self.parent, self.prose, self.worth = tag, parent, 0.0, 0
+        self.tag, self.parent, self.prose, self.worth, self.length = tag, parent, 0.0, 0, 0
         self.article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
         self.hidden = (parent is not None and parent.hidden) or tag in _HIDDEN
         self.other = tag in _OTHER or (tag not in ("html", "body") and bool(words & _OTHER_WORDS))
+        self.doubtful = tag not in _OTHER and words & _OTHER_WORDS <= _DOUBTFUL_WORDS
         step = tag + "".join(f".{word}" for word in sorted(first.split()))
         self.path = f"{parent.path}/{step}" if parent and parent.tag not in ("html", "body") else step
 
+    def left_out(self) -> bool:
+        """True for a part of the page that is no part of the article around it.
+
+        An article's own header holds its headline.  A part whose name can go either way
+        is judged by its text: it stays if it has some prose and few links.
+        """
+        if self.tag == "header" and any(outer.article for outer in self.around() if outer is not self):
+            return self.worth <= self.length / 2
+        return self.other and not (self.doubtful and self.worth >= max(_SOME_PROSE, self.length / 2))
+
     def around(self) -> Iterator[_Container]:
         """This container and all that it lies in, from the inside out."""
         at = self
@@ -141,6 +158,7 @@ def _best(blocks: list[tuple]) -> _Container | None:
         total += worth
         for outer in container.around():
             outer.worth += worth
+            outer.length += len(text)
     for container, text, links in blocks:
         worth = max(len(text) - 2 * links, 0)
         if worth:
@@ -186,7 +204,7 @@ def text_on_path(page: str, path: str | None) -> str:
         for outer in container.around():
             if outer.path == wanted:
                 return True
-            if outer.other and outer.path not in kept:
+            if outer.path not in kept and outer.left_out():
                 return False
         return wanted is None
 

@@ -107,13 +107,13 @@ def _taken_in_order(ranked: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
-    """``doc_id, size, source_size, target, copies, taken`` of every document.
+    """``doc_id, source, size, source_size, target, copies, taken`` of every document.
 
     ``taken`` is the words that the mix takes of the document, repeats counted.  The
     draw depends on the id and the seed alone, so reruns agree; rows of a source that
     share an id are taken together.  Documents are taken in rank order, without those that
-    are larger than what is missing, and one more per source if that comes closer to the
-    target.  Null texts have size 0; documents of size 0 take no words.
+    are larger than what is missing; then single ones are added, or taken again, while
+    that brings a source closer to its target.  Null texts have size 0; documents of size 0 take no words.
 
     Sources are summed in bins of the rank, and only bins where a source's target may be
     met are put in order, so a source with most of the rows needs no large sort.
@@ -135,34 +135,56 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     bins = sizes.groupBy(F.col("source").alias("bin_source")).agg(F.ceil(F.count("*") / _BIN_DOCS).alias("bins"))
     bins = plan.join(bins, plan["from_source"].eqNullSafe(bins["bin_source"])).drop("bin_source")
     ranked = settled(units.join(F.broadcast(bins), units["source"].eqNullSafe(bins["from_source"]))
-                     .select("from_source", "doc_id", "words", "rest", odds.alias("rank"),
+                     .select("from_source", "doc_id", "words", "rest", "target", "whole", odds.alias("rank"),
                              F.floor(draw * F.col("bins")).alias("bin")))
 
     chosen = _taken_in_order(ranked).select(
         F.col("from_source").alias("in_source"), F.col("doc_id").alias("in_id"), F.col("words").alias("in_words"))
-    sums = chosen.groupBy(F.col("in_source").alias("sum_source")).agg(F.sum("in_words").alias("filled"))
-    left = (ranked.join(chosen, ranked["from_source"].eqNullSafe(chosen["in_source"])
-                        & ranked["doc_id"].eqNullSafe(chosen["in_id"]), "left_anti"))
-    missing = F.col("rest") - F.coalesce("filled", F.lit(0))
-    off = F.abs(F.col("words") - missing)
-    filler = (left.join(F.broadcast(sums), left["from_source"].eqNullSafe(sums["sum_source"]), "left")
-              .where(off < missing)
-              .groupBy("from_source").agg(F.min(F.struct(off.alias("off"), "rank", "doc_id")).alias("filler"))
-              .select(F.col("from_source").alias("in_source"), F.col("filler.doc_id").alias("in_id")))
-    more = chosen.select("in_source", "in_id").unionByName(filler).withColumn("more", F.lit(1))
+    more = (_filled_up(ranked, chosen).groupBy("in_source", "in_id").agg(F.count("*").cast("int").alias("more")))
     copies = F.col("whole") + F.when(F.col("size") > 0, F.coalesce("more", F.lit(0))).otherwise(0)
     return (sizes.join(more, sizes["source"].eqNullSafe(more["in_source"])
                        & sizes["doc_id"].eqNullSafe(more["in_id"]), "left")
-            .join(F.broadcast(plan), sizes["source"].eqNullSafe(plan["from_source"]))
-            .select("doc_id", "size", plan["source_size"], "target", copies.alias("copies"),
+            .join(plan, sizes["source"].eqNullSafe(plan["from_source"]))
+            .select("doc_id", "source", "size", plan["source_size"], "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
 
 
+def _filled_up(ranked: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` with further documents, one per source and round, as long as one brings
+    a source closer to its target and it is more than a hundredth away.
+
+    What is missing by now is less than any document not taken yet, so those taken may
+    come again, up to the limit of copies.
+    """
+    while True:
+        sums = chosen.groupBy(F.col("in_source").alias("sum_source")).agg(F.sum("in_words").alias("filled"))
+        times = chosen.groupBy(F.col("in_source").alias("of_source"), F.col("in_id").alias("of_id")).agg(F.count("*").alias("times"))
+        missing = F.col("rest") - F.coalesce("filled", F.lit(0))
+        off = F.abs(F.col("words") - missing)
+        best = settled(ranked.join(sums, ranked["from_source"].eqNullSafe(sums["sum_source"]), "left")
+                       .where((missing > F.col("target") / 100) & (off < missing))
+                       .join(times, F.col("from_source").eqNullSafe(times["of_source"])
+                             & F.col("doc_id").eqNullSafe(times["of_id"]), "left")
+                       .where(F.col("whole") + F.coalesce("times", F.lit(0)) < MAX_COPIES)
+                       .groupBy("from_source").agg(F.min(F.struct(off.alias("off"), "rank", "doc_id", "words")).alias("best"))
+                       .select(F.col("from_source").alias("in_source"), F.col("best.doc_id").alias("in_id"),
+                               F.col("best.words").alias("in_words")))
+        if not best.head(1):
+            return chosen
+        chosen = chosen.unionByName(best)
+
+
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
-    """The mix itself: each document as often as it was taken, with all its columns."""
+    """The mix itself: each document as often as it was taken, with all its columns.
+
+    Rows that share source and id are taken alike.
+    """
     taken = (mix_sources(docs, weights, seed).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("times")))
+             .groupBy(F.col("source").alias("taken_source"), F.col("doc_id").alias("taken_id"))
+             .agg(F.max("copies").alias("times")))
     columns = [docs[name] for name in docs.columns]
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .select(*columns, F.explode(F.sequence(F.lit(1), taken["times"])).alias("_copy"))
-            .drop("_copy"))
+    number = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    return (docs.join(taken, docs["source"].eqNullSafe(taken["taken_source"])
+                      & docs["doc_id"].eqNullSafe(taken["taken_id"]))
+            .select(*columns, F.explode(F.sequence(F.lit(1), taken["times"])).alias(number))
+            .drop(number))
