@@ -26,6 +26,7 @@ from cohortlens.operators import customers as C
 from cohortlens.operators import features as M
 from cohortlens.operators import profiling as P
 from cohortlens.operators import segments as K
+from cohortlens.operators.cohorts import segment_outcomes as outcomes
 from cohortlens.plans.customers import DEFAULT_AS_OF
 from cohortlens.plans.orders import order_summary
 from cohortlens.session import checkpoint_root, path_join
@@ -355,3 +356,11 @@ def segment_drift_by_feature(spark: SparkSession, base_dir: str, start=DEFAULT_A
                     F.col("_means")[F.col("_i")].alias("mean_now"))
             .withColumn("shift", shift)
             .withColumn("feature_shift", F.avg(F.abs("shift")).over(over_segments)))
+
+
+def segment_outcomes(spark: SparkSession, base_dir: str, horizon_days: int = 90, start=DEFAULT_AS_OF,
+                     periods: int = PERIODS, step_days: int = STEP_DAYS) -> DataFrame:
+    """Whether RFM segments foretell behaviour: who of each segment ordered
+    again in the months after each date of the series, and what they spent."""
+    return outcomes(order_summary(spark, base_dir), _dates_table(spark, series_dates(start, periods, step_days)),
+                    horizon_days)

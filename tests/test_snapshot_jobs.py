@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import features as M
 from cohortlens.operators import segments as K
 from cohortlens.plans import snapshots as S
-from cohortlens.plans.customers import customer_features_as_of
+from cohortlens.plans.customers import customer_features_as_of, rfm_segments
+from cohortlens.plans.orders import order_summary
 from cohortlens.sources.tables import ORDER_TABLES, read_table, table_path
 
 SERIES = {"periods": 3, "step_days": 30}
@@ -56,6 +62,70 @@ def test_transitions_and_drift_follow_the_models(spark, shop):
     assert (means["d"].mean() - means["feature_shift"].first()).abs().max() < 1e-9
 
 
+def test_counts_growth_and_readback(spark, shop):
+    n = counts(spark, shop)
+    dates = sorted(n)
+    growth = {r["as_of"]: (r["n_customers"], r["change"], r["mean_change"]) for r in S.customer_growth(spark, shop, **SERIES).collect()}
+    changes = [n[b] - n[a] for a, b in zip(dates, dates[1:])]
+    assert growth == {d: (n[d], change, sum(changes) / 2) for d, change in zip(dates, [None, *changes])}
+    assert {r["as_of"]: r["count"] for r in S.snapshot_readback(spark, shop).groupBy("as_of").count().collect()}.items() >= n.items()
+    orders = order_summary(spark, shop).toPandas()
+    last = S.growth_since_snapshot(spark, shop, **SERIES).first()
+    days = (orders["purchase_time"].max() - dates[-1]).days
+    assert (last["n_all"], last["n_last"], last["days"]) == (orders["customer_unique_id"].nunique(), n[dates[-1]], days)
+    assert last["growth_per_10_days"] == pytest.approx((last["n_all"] - n[dates[-1]]) * 10 / days)
+
+
+def test_approximate_quantiles_are_values_near_their_rank(spark, shop):
+    rows = S.customer_snapshot_backfill(spark, shop, **SERIES).toPandas()
+    found = S.approx_feature_quantiles(spark, shop, **SERIES).collect()
+    assert len(found) == 3 * 13 * 5
+    for r in found:
+        x = rows.loc[rows["as_of"] == r["as_of"], r["feature"]]
+        assert r["n"] == len(x) and (x == r["value"]).any()
+        rank = math.ceil(r["p"] * len(x))
+        assert (x < r["value"]).sum() - 0.01 * len(x) <= rank <= (x <= r["value"]).sum() + 0.01 * len(x)
+
+
+def test_trajectories_and_refit_interval_follow_the_models(spark, shop):
+    last = max(counts(spark, shop))
+    found = {(r["model_as_of"], r["cluster"]): list(r)[2:] for r in S.centroid_trajectories(spark, shop, **SERIES).collect()}
+    scaled = S.scaled_snapshots(spark, shop, **SERIES).toPandas()
+    x = scaled.loc[scaled["as_of"] == last, M.SCALED_FEATURES].to_numpy()
+    axes = np.linalg.eigh(np.cov(x.T, bias=True))[1][:, ::-1][:, :4]
+    models = S.snapshot_models(spark, shop, **SERIES).collect()
+    assert len(found) == len(models) == 15
+    for r in models:
+        place = (np.array(r["centroid"]) - x.mean(axis=0)) @ axes
+        assert np.abs(found[r["model_as_of"], r["cluster"]]) == pytest.approx(np.abs(place), abs=1e-6)
+
+    pairs = S.segment_stability_backtest(spark, shop, from_index=5, periods=6, step_days=30).toPandas()
+    age = (pairs["as_of"] - pairs["model_as_of"]).dt.days
+    means = pairs.groupby(age)["ari"].mean()
+    for threshold in (-1.0, (means.min() + means.max()) / 2, 2.0):
+        rows = S.refit_interval(spark, shop, threshold, periods=6, step_days=30).collect()
+        assert {r["age_days"]: r["mean_ari"] for r in rows} == pytest.approx(means.to_dict())
+        low = means[means < threshold]
+        assert {r["refit_after_days"] for r in rows} == {int(low.index.min()) if len(low) else None}
+
+
+def test_segment_outcomes_equal_counting_by_hand(spark, shop):
+    found = {(r["as_of"], r["segment"]): r for r in S.segment_outcomes(spark, shop, 120, periods=2, step_days=60).collect()}
+    assert len(found) == 10
+    orders = order_summary(spark, shop).toPandas()
+    for date in S.series_dates(periods=2, step_days=60):
+        end = date - dt.timedelta(days=1)
+        later = orders[(orders["purchase_time"] > end) & (orders["purchase_time"] <= end + dt.timedelta(days=120))]
+        segment = rfm_segments(spark, shop, date).toPandas().set_index("customer_unique_id")["segment"]
+        for name in ("champions", "new", "at_risk", "lost", "regular"):
+            people = segment.index[segment == name]
+            mine, r = later[later["customer_unique_id"].isin(people)], found[date, name]
+            back = mine["customer_unique_id"].nunique()
+            assert (r["n_customers"], r["n_returning"], r["n_orders"]) == (len(people), back, len(mine))
+            assert float(r["spend"]) == pytest.approx(float(mine["order_cost"].sum()))
+            assert r["return_rate"] == (back / len(people) if len(people) else None)
+
+
 def test_a_finished_date_can_be_written_again(spark, shop):
     before = S.customer_snapshot_backfill(spark, shop, **SERIES).count()
     assert S.customer_snapshot_backfill(spark, shop, refresh=True, **SERIES).count() == before
