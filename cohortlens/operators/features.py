@@ -76,6 +76,10 @@ def scale_features(features: DataFrame, keys: Sequence[str] = ()
     return out, rejected
 
 
+#: More indicator columns than this are taken for a mistake in the choice of column.
+MAX_LEVELS = 1000
+
+
 @dataclass
 class OneHotLevels:
     """Fitted levels per column, so new data can be encoded alike."""
@@ -95,12 +99,14 @@ class OneHotLevels:
 def fit_one_hot(df: DataFrame, columns: Sequence[str], drop: str | None = None
                 ) -> OneHotLevels:
     """Find the distinct non-null levels of each column (ascending binary
-    order).  Levels are a model parameter: they must be few enough to become
-    columns, and only they reach the driver."""
+    order).  Levels are a model parameter, and only they reach the driver.  A
+    column with more than ``MAX_LEVELS`` of them raises, as each becomes a column."""
     levels = {}
     for c in columns:
         rows = (df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v"))
-                .distinct().orderBy("v").collect())
+                .distinct().orderBy("v").limit(MAX_LEVELS + 1).collect())
+        if len(rows) > MAX_LEVELS:
+            raise ValueError(f"{c} has more than {MAX_LEVELS} levels, too many to be columns")
         levels[c] = [r["v"] for r in rows]
     return OneHotLevels(levels, drop_first=(drop == "first"))
 

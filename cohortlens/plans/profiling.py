@@ -34,10 +34,14 @@ def distinct_levels(spark: SparkSession, base_dir: str, table: str = "products",
 
 
 def audited_join(spark: SparkSession, base_dir: str, left: str = "purchase_items",
-                 right: str = "products", on="product_id", how: str = "left") -> DataFrame:
-    """Audit of a join of two raw tables (shapes and non-null shares)."""
-    _, audit = R.audited_join(src.read_table(spark, base_dir, left),
-                              src.read_table(spark, base_dir, right), on, how)
+                 right: str = "products", on="product_id", how: str = "left",
+                 joined_path: str | None = None) -> DataFrame:
+    """Audit of a join of two raw tables (shapes and non-null shares).  The
+    joined rows themselves are written to ``joined_path`` when it is given."""
+    joined, audit = R.audited_join(src.read_table(spark, base_dir, left),
+                                   src.read_table(spark, base_dir, right), on, how)
+    if joined_path:
+        joined.write.parquet(joined_path)
     return audit
 
 
@@ -51,28 +55,38 @@ def join_cardinality_check(spark: SparkSession, base_dir: str, left: str = "purc
 
 
 def one_hot_encoding(spark: SparkSession, base_dir: str, columns=("order_status",),
-                     drop: str | None = None) -> DataFrame:
-    """Indicator columns for the levels of order header columns."""
+                     drop: str | None = None, levels_path: str | None = None) -> DataFrame:
+    """Indicator columns for the levels of order header columns.  The fitted
+    levels (column_name, position, level) are written to ``levels_path`` when
+    it is given, so that new data can be encoded alike."""
     purchases = src.read_table(spark, base_dir, "purchases").dropDuplicates()
-    encoded, _ = M.one_hot(purchases, list(columns), drop)
+    encoded, fitted = M.one_hot(purchases, list(columns), drop)
+    if levels_path:
+        spark.createDataFrame([(c, i, v) for c, levels in fitted.levels.items() for i, v in enumerate(levels, 1)],
+                              "column_name string, position int, level string").write.parquet(levels_path)
     return encoded.drop("customer_id", "order_purchase_timestamp", "order_approved_at",
                         "order_delivered_carrier_date", "order_delivered_customer_date",
                         "order_estimated_delivery_date")
 
 
-def _scaled(spark, base_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Scaled features at ``as_of``.  The feature table (one row per
-    customer) is checkpointed first: the scaling statistics and the scaled
-    rows both read it, and it is far smaller than the orders behind it."""
+def scale_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                   excluded_path: str | None = None) -> DataFrame:
+    """The 13 scaled clustering features of one snapshot.  Customers left out,
+    whose features have no logarithm, are written with these features to
+    ``excluded_path`` when it is given.
+
+    The feature table (one row per customer) is checkpointed first: the scaling
+    statistics and the scaled rows both read it, and it is far smaller than the
+    orders behind it."""
     checkpoint_root(spark)
     features = customer_features_as_of(spark, base_dir, as_of).checkpoint()
-    scaled, _ = M.scale_features(features)
+    scaled, excluded = M.scale_features(features)
+    if excluded_path:
+        excluded.write.parquet(excluded_path)
     return scaled
 
 
-def scale_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The 13 scaled clustering features of one snapshot."""
-    return _scaled(spark, base_dir, as_of)
+_scaled = scale_features
 
 
 def feature_histogram(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

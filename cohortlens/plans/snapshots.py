@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from cohortlens.operators import segments as K
 from cohortlens.operators.cohorts import segment_outcomes as outcomes
 from cohortlens.plans.customers import DEFAULT_AS_OF
 from cohortlens.plans.orders import order_summary
-from cohortlens.session import checkpoint_root, path_join
+from cohortlens.session import checkpoint_root, path_join, stored
 from cohortlens.sources import snapshots as store
 from cohortlens.sources.order_summary import SavedSummary
 from cohortlens.sources.tables import ORDER_TABLES, table_path
@@ -265,10 +264,8 @@ def segment_stability_backtest(spark: SparkSession, base_dir: str, start=DEFAULT
                                from_index: int = BACKTEST_FROM) -> DataFrame:
     """Adjusted Rand index between each earlier model's labels and the
     snapshot's own model labels, per (as_of, model_as_of).  The label table is
-    kept beside the models, in a new folder for each run."""
-    path = path_join(snapshot_root(spark, base_dir), "_labels", uuid.uuid4().hex)
-    backtest_labels(spark, base_dir, start, periods, step_days, from_index).write.parquet(path)
-    labels = spark.read.parquet(path)
+    kept until the application ends."""
+    labels = stored(backtest_labels(spark, base_dir, start, periods, step_days, from_index))
     return K.adjusted_rand_index(labels, "cluster", "own_cluster",
                                  keys=["as_of", "model_as_of"])
 

@@ -46,3 +46,15 @@ def test_lifetime_summary_equals_late_order_stats(spark, sf0001):
         F.coalesce(F.abs(F.col(c) - F.col(f"{c}_2")), F.lit(0.0)) > 1e-9 for c in columns[2:]]
     assert both.where(wrong[0] | wrong[1] | wrong[2] | wrong[3]).count() == 0
     assert life.where("first_purchase_time > last_purchase_time").count() == 0
+
+
+def test_customers_without_a_logarithm_are_reported(spark, tmp_path, monkeypatch):
+    """Made-up features: one customer's deliveries came before the purchases."""
+    from cohortlens.operators.customers import FEATURES, KEY
+    from cohortlens.plans import profiling
+    rows = [(name, *([1.0, days] + [0.5] * 11)) for name, days in (("a", 3.0), ("b", 5.0), ("early", -2.0))]
+    table = spark.createDataFrame(rows, [KEY, *FEATURES])
+    monkeypatch.setattr(profiling, "customer_features_as_of", lambda *_: table)
+    scaled = profiling.scale_features(spark, "", excluded_path=str(tmp_path / "excluded"))
+    assert sorted((r[KEY], round(r["days_delivery_mean_pp"], 9)) for r in scaled.collect()) == [("a", -1.0), ("b", 1.0)]
+    assert [r[KEY] for r in spark.read.parquet(str(tmp_path / "excluded")).collect()] == ["early"]

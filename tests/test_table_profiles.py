@@ -49,8 +49,10 @@ def test_distinct_levels(spark, shop):
     assert P.distinct_levels(spark, shop, "sellers", "seller_id").collect() == []
 
 
-def test_audited_join(spark, shop):
-    audit = P.audited_join(spark, shop).collect()
+def test_audited_join(spark, shop, tmp_path):
+    audit = P.audited_join(spark, shop, joined_path=str(tmp_path / "joined")).collect()
+    joined = spark.read.parquet(str(tmp_path / "joined")).select("order_id", "order_item_id", "product_category_name").collect()
+    assert sorted(map(tuple, joined)) == [("o1", 1, "toys"), ("o1", 2, None), ("o2", 1, None)]
     shares = {r["column_name"]: r["non_null_share"] for r in audit}
     # Null product ids match each other, and p9 matches nothing.
     assert shares["order_id"] == 1.0 and shares["product_id"] == pytest.approx(2 / 3)
@@ -69,10 +71,12 @@ def test_join_cardinality_check(spark, shop):
         check(spark, shop, validate="m:1", strict=True)
 
 
-def test_one_hot_encoding(spark, shop):
-    found = P.one_hot_encoding(spark, shop).toPandas().sort_values("order_status", na_position="last")
+def test_one_hot_encoding(spark, shop, tmp_path):
+    found = P.one_hot_encoding(spark, shop, levels_path=str(tmp_path / "levels")).toPandas().sort_values("order_status", na_position="last")
     assert list(found.columns) == ["order_id", "order_status", "order_status_Shipped", "order_status_canceled", "order_status_shipped"]
     assert found.iloc[:, 2:].to_numpy().tolist() == [[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]]
+    levels = spark.read.parquet(str(tmp_path / "levels")).orderBy("position").collect()
+    assert [tuple(r) for r in levels] == [("order_status", 1, "Shipped"), ("order_status", 2, "canceled"), ("order_status", 3, "shipped")]
     fewer = P.one_hot_encoding(spark, shop, drop="first")
     assert "order_status_Shipped" not in fewer.columns and "order_status_canceled" in fewer.columns
     assert isinstance(fewer.toPandas(), pd.DataFrame)
