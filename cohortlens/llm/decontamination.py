@@ -13,8 +13,9 @@ from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlens.llm.texts import map_rows
+from cohortlens.llm.texts import map_rows, settled
 
 #: Lower-cases A-Z; every byte that is no letter, digit or part of a non-ASCII
 #: character becomes a space.
@@ -87,9 +88,16 @@ def _without(text: bytes, hit: np.ndarray) -> bytes:
     return b"".join([*out, text[at:]])
 
 
+def _result(doc_id, text: bytes, n_words: int, hit: np.ndarray, found, with_clean_text: bool) -> tuple:
+    n_hit = int(hit.sum())
+    row = (doc_id, n_words, n_hit, len(found),
+           hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), n_hit > 0)
+    return row + (_without(text, hit).decode(),) if with_clean_text else row
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = 10,
                        with_clean_text: bool = False,
-                       max_benchmark_chars: int = 50_000_000) -> DataFrame:
+                       slice_chars: int = 50_000_000) -> DataFrame:
     """One row per document with the benchmark windows found in its whole text.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -103,35 +111,68 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = 10,
     have no words and are clean; repeated rows each get their row; a null item id
     is listed as ``None``; an empty benchmark leaves every document clean.
 
-    The windows are broadcast, so a benchmark of over ``max_benchmark_chars``
-    characters raises ValueError: scan it in several calls.
+    The windows are broadcast.  A benchmark of over ``slice_chars`` characters is
+    broadcast and scanned in slices of about that size, one after another.
     """
-    spark = docs.sparkSession
     chars = benchmark.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
-    if chars > max_benchmark_chars:
-        raise ValueError(f"the benchmark has {chars} characters; at most "
-                         f"{max_benchmark_chars} fit one broadcast")
-    items = [tuple(row) for row in benchmark.select("item_id", "text").collect()]
-    windows = spark.sparkContext.broadcast(BenchmarkWindows(items, ngram))
+    fields = {"doc_id": "long", "n_words": "long", "n_hit": "long", "n_items": "long",
+              "items_sha256": "string", "contaminated": "boolean"}
+    if with_clean_text:
+        fields["clean_text"] = "string"
+    if chars > slice_chars:
+        return _find_in_slices(docs, benchmark, ngram, with_clean_text, -(-chars // slice_chars), fields)
+    windows = _broadcast(benchmark, ngram)
 
     def scan(rows):
         known = windows.value
         for doc_id, text in rows:
             text = text or b""
             words = text.translate(_WORDS).split()
-            hit, found = known.scan(words)
-            n_hit = int(hit.sum())
-            row = (doc_id, len(words), n_hit, len(found),
-                   hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), n_hit > 0)
-            yield row + (_without(text, hit).decode(),) if with_clean_text else row
+            yield _result(doc_id, text, len(words), *known.scan(words), with_clean_text)
 
-    fields = {"doc_id": "long", "n_words": "long", "n_hit": "long", "n_items": "long",
-              "items_sha256": "string", "contaminated": "boolean"}
-    if with_clean_text:
-        fields["clean_text"] = "string"
     return map_rows(docs, ["doc_id", "text"], scan, fields)
 
 
+def _broadcast(benchmark: DataFrame, ngram: int):
+    items = [tuple(row) for row in benchmark.select("item_id", "text").collect()]
+    return benchmark.sparkSession.sparkContext.broadcast(BenchmarkWindows(items, ngram))
+
+
+def _find_in_slices(docs: DataFrame, benchmark: DataFrame, ngram: int, with_clean_text: bool,
+                    slices: int, fields: dict[str, str]) -> DataFrame:
+    """The same rows, with one scan per slice of the benchmark and the hit words put together."""
+    rows = settled(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+    slice_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    hits = []
+    for number in range(slices):
+        windows = _broadcast(benchmark.where(slice_of == number), ngram)
+
+        def scan(part, windows=windows):
+            known = windows.value
+            for row, text in part:
+                hit, found = known.scan((text or b"").translate(_WORDS).split())
+                if found:
+                    yield row, np.flatnonzero(hit).tolist(), list(found)
+
+        hits.append(settled(map_rows(rows, ["row", "text"], scan,
+                                     {"row": "long", "hit": "array<long>", "found": "array<string>"})))
+        windows.destroy()
+    every = hits[0]
+    for part in hits[1:]:
+        every = every.unionByName(part)
+    together = every.groupBy("row").agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hit", "found")])
+
+    def join(part):
+        for doc_id, text, places, found in part:
+            text = text or b""
+            n_words = len(text.translate(_WORDS).split())
+            hit = np.zeros(n_words, dtype=bool)
+            hit[places or []] = True
+            yield _result(doc_id, text, n_words, hit, found or [], with_clean_text)
+
+    return map_rows(rows.join(together, "row", "left"), ["doc_id", "text", "hit", "found"], join, fields)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns.
 

@@ -43,7 +43,7 @@ def settled(df: DataFrame) -> DataFrame:
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
           "binary": pa.binary(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64()),
-          "array<double>": pa.list_(pa.float64()), "array<boolean>": pa.list_(pa.bool_())}
+          "array<double>": pa.list_(pa.float64()), "array<string>": pa.list_(pa.string()), "array<boolean>": pa.list_(pa.bool_())}
 
 
 def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
