@@ -26,12 +26,13 @@ from cohortlens.operators import features as M
 from cohortlens.operators import profiling as P
 from cohortlens.operators import segments as K
 from cohortlens.operators.cohorts import segment_outcomes as outcomes
+from cohortlens.operators.hindsight import compare_with_hindsight, features_as_known
 from cohortlens.plans.customers import DEFAULT_AS_OF
 from cohortlens.plans.orders import order_summary
 from cohortlens.session import checkpoint_root, path_join, stored
 from cohortlens.sources import snapshots as store
 from cohortlens.sources.order_summary import SavedSummary
-from cohortlens.sources.tables import ORDER_TABLES, table_path
+from cohortlens.sources.tables import ORDER_TABLES, read_table, table_path
 
 PERIODS = 10
 STEP_DAYS = 10
@@ -103,6 +104,25 @@ def snapshot_readback(spark: SparkSession, base_dir: str, root: str | None = Non
     return store.read_snapshots(spark, snapshot_root(spark, base_dir, root))
 
 
+def snapshot_hindsight(spark: SparkSession, base_dir: str, root: str | None = None,
+                       start=DEFAULT_AS_OF, periods: int = PERIODS,
+                       step_days: int = STEP_DAYS) -> DataFrame:
+    """How far later deliveries and reviews have changed the snapshots of the series.
+
+    Writes the snapshots as they were known at each date, in a folder of their own
+    beside the usual ones, and compares the two.  ``base_dir`` must hold the raw tables: a
+    saved order summary doesn't say when reviews were answered.
+    """
+    dates = series_dates(start, periods, step_days)
+    table = _dates_table(spark, dates)
+    hindsight = customer_snapshot_backfill(spark, base_dir, root, start, periods, step_days)
+    known_root = f"{snapshot_root(spark, base_dir, root)}-as-known"
+    store.write_snapshots(features_as_known(order_summary(spark, base_dir),
+                                            read_table(spark, base_dir, "purchase_reviews"), table),
+                          known_root, dates)
+    return compare_with_hindsight(store.read_snapshots(spark, known_root), hindsight, table)
+
+
 def _snapshots(spark, base_dir, start=DEFAULT_AS_OF, periods=PERIODS,
                step_days=STEP_DAYS) -> DataFrame:
     return customer_snapshot_backfill(spark, base_dir, None, start, periods, step_days)
