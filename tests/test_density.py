@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 
@@ -75,3 +77,22 @@ def test_copies_chains_and_borders(spark):
     for eps, min_pts in [(0.3, 5), (0.12, 4), (1.0, 20)]:
         got = density_segments(df, "key", ["a", "b"], eps, min_pts).toPandas()
         _compare(got, brute_dbscan(keys, x, eps, min_pts))
+
+
+def _stored_bytes(spark) -> int:
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(root) for name in names)
+
+
+def test_dense_points_do_not_store_their_pairs(spark):
+    # Made-up points: two crowds that touch at one pair of points, and a third out of reach.
+    rng = np.random.default_rng(4)
+    left, right = (rng.uniform([a, 0.0], [a + 0.2, 0.2], (2000, 2)) for a in (0.0, 0.55))
+    pts = np.concatenate([left, right, [[0.25, 0.1], [0.5499, 0.1]], right + [0.0, 1.0]])
+    keys = [f"k{i:04d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in zip(keys, pts)],
+                               "key string, a double, b double")
+    before = _stored_bytes(spark)
+    got = density_segments(df, "key", ["a", "b"], 0.3, 10).toPandas()
+    assert _stored_bytes(spark) - before < 3_000_000
+    _compare(got, brute_dbscan(keys, pts, 0.3, 10))
