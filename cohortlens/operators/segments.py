@@ -113,59 +113,92 @@ def _nearest(x: np.ndarray, cents: np.ndarray):
     return idx, np.take_along_axis(d2, idx[:, :, None], axis=2)[:, :, 0]
 
 
+def _assigned(x: np.ndarray, cents: np.ndarray):
+    """``_nearest`` by one matrix product, with results of shape (S, n).  Rows that
+    lie as near to two centres, to rounding, are settled by ``_nearest`` itself."""
+    starts, k, d = cents.shape
+    middle = cents.mean(axis=(0, 1))
+    near, c = x - middle, (cents - middle).transpose(1, 0, 2).reshape(k * starts, d)
+    size, reach = (near ** 2).sum(axis=1), (c ** 2).sum(axis=1)
+    d2 = (reach[:, None] - 2 * (c @ near.T) + size).reshape(k, starts, len(x))
+    best, idx = d2[0].copy(), np.zeros((starts, len(x)), dtype=np.int64)
+    for j in range(1, k):
+        np.copyto(idx, j, where=d2[j] < best)
+        np.minimum(best, d2[j], out=best)
+    tied = ((d2 <= best + 1e-12 * (size + reach.max())).sum(axis=0) > 1).any(axis=0)
+    if tied.any():
+        exact_idx, exact = _nearest(x[tied], cents)
+        idx[:, tied], best[:, tied] = exact_idx.T, exact.T
+    return idx, np.maximum(best, 0.0)
+
+
+#: Rows of one packed block.
+_PACKED_ROWS = 2048
+
+
+def _packed(features):
+    """Rows of each group as matrices, so that later passes need not convert them."""
+    def run(batches):
+        for pdf in batches:
+            for g, part in pdf.groupby("_g"):
+                for at in range(0, len(part), _PACKED_ROWS):
+                    block = part.iloc[at:at + _PACKED_ROWS]
+                    yield pd.DataFrame({"_g": [int(g)], "_h": [block["_h"].to_numpy(np.int64).tobytes()],
+                                        "_x": [block[features].to_numpy(dtype=float).tobytes()]})
+    return run
+
+
+def _blocks(batches, d):
+    """The packed blocks as group, row hashes and matrix."""
+    for pdf in batches:
+        for g, h, x in zip(pdf["_g"], pdf["_h"], pdf["_x"]):
+            yield int(g), np.frombuffer(h, np.uint64), np.frombuffer(x, float).reshape(-1, d)
+
+
 _SEED_SCHEMA = "_g int, _s int, _race double, _x array<double>"
 #: Centres that move by no more than this, relative to their size, have settled.
 _SETTLED = 1e-9
 _STEP_SCHEMA = "_g int, _s int, _c int, _n long, _sx array<double>, _sd double"
 
 
-def _seed_step(features, centers, n_starts, step):
+def _seed_step(d, centers, n_starts, step):
     """One k-means++ step for every (group, start): each partition proposes,
     per (group, start), its row with the smallest race key -ln(u) / D^2; the
     overall minimum is a row drawn with probability proportional to D^2."""
     def run(batches):
         best = {}
-        for pdf in batches:
-            for g, part in pdf.groupby("_g"):
-                x = part[features].to_numpy(dtype=float)
-                h = part["_h"].to_numpy().astype(np.int64).view(np.uint64)
-                if g in centers:
-                    _, d2 = _nearest(x, centers[g])
-                else:
-                    d2 = np.ones((len(x), n_starts))
-                for s in range(n_starts):
-                    with np.errstate(divide="ignore"):
-                        race = -np.log(_uniform(h, s, step)) / d2[:, s]
-                    j = int(np.argmin(race))
-                    if np.isfinite(race[j]) and \
-                            ((g, s) not in best or race[j] < best[(g, s)][0]):
-                        best[(g, s)] = (float(race[j]), x[j].tolist())
+        for g, h, x in _blocks(batches, d):
+            if g in centers:
+                _, d2 = _nearest(x, centers[g])
+            else:
+                d2 = np.ones((len(x), n_starts))
+            for s in range(n_starts):
+                with np.errstate(divide="ignore"):
+                    race = -np.log(_uniform(h, s, step)) / d2[:, s]
+                j = int(np.argmin(race))
+                if np.isfinite(race[j]) and \
+                        ((g, s) not in best or race[j] < best[(g, s)][0]):
+                    best[(g, s)] = (float(race[j]), x[j].tolist())
         rows = [(int(g), int(s), r, xv) for (g, s), (r, xv) in best.items()]
         yield pd.DataFrame(rows, columns=["_g", "_s", "_race", "_x"])
     return run
 
 
-def _lloyd_partials(features, moving, k):
+def _lloyd_partials(d, moving, k):
     """Per partition and (group, start, cluster): member count, coordinate
     sums and the sum of squared distances to the current centres.  ``moving``
     maps a group to its unsettled starts and their centres."""
     def run(batches):
         acc = {}
-        for pdf in batches:
-            for g, part in pdf.groupby("_g"):
-                if g not in moving:
-                    continue
-                starts, centers = moving[g]
-                x = part[features].to_numpy(dtype=float)
-                idx, d2 = _nearest(x, centers)
-                for i, s in enumerate(starts):
-                    member = idx[:, i, None] == np.arange(k)
-                    new = (member.sum(axis=0), member.T.astype(float) @ x,
-                           np.bincount(idx[:, i], weights=d2[:, i], minlength=k))
-                    key = (int(g), int(s))
-                    acc[key] = tuple(a + b for a, b in zip(acc[key], new)) if key in acc else new
-        rows = [(g, s, c, int(n[c]), sx[c].tolist(), float(sd[c]))
-                for (g, s), (n, sx, sd) in acc.items() for c in range(k)]
+        for g, _, x in _blocks(batches, d):
+            if g not in moving:
+                continue
+            idx, d2 = _assigned(x, moving[g][1])
+            member = (idx == np.arange(k)[:, None, None]).astype(float)
+            new = (member.sum(axis=2), member @ x, np.einsum("csn,sn->cs", member, d2))
+            acc[g] = tuple(a + b for a, b in zip(acc[g], new)) if g in acc else new
+        rows = [(g, int(s), c, int(n[c, i]), sx[c, i].tolist(), float(sd[c, i]))
+                for g, (n, sx, sd) in acc.items() for i, s in enumerate(moving[g][0]) for c in range(k)]
         yield pd.DataFrame(rows, columns=["_g", "_s", "_c", "_n", "_sx", "_sd"])
     return run
 
@@ -200,12 +233,15 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
     case = F.lit(None).cast("int")
     for i, g in enumerate(groups):
         case = F.when(F.col("_gv").eqNullSafe(F.lit(g)), F.lit(i)).otherwise(case)
-    pts = base.select(case.alias("_g"), "_h", *features)
+    # A column of its own per feature would be converted for Python again in every pass.
+    pts = (base.select(case.alias("_g"), "_h", *features)
+           .mapInPandas(_packed(features), "_g int, _h binary, _x binary")
+           .persist(StorageLevel.MEMORY_AND_DISK))
     d = len(features)
     try:
         centers: dict[int, np.ndarray] = {}
         for step in range(k):
-            picked = (pts.mapInPandas(_seed_step(features, centers, n_starts, step),
+            picked = (pts.mapInPandas(_seed_step(d, centers, n_starts, step),
                                       _SEED_SCHEMA)
                       .groupBy("_g", "_s").agg(F.min_by("_x", "_race").alias("_x"))
                       .collect())
@@ -222,12 +258,13 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
                     per_start.append(np.vstack([prev, nxt[None, :]]))
                 new_centers[g] = np.stack(per_start)
             centers = new_centers
+            base.unpersist()  # the first step has packed all rows
         inertia = {g: np.full(n_starts, np.inf) for g in centers}
         sizes = {g: np.zeros((n_starts, k), dtype=np.int64) for g in centers}
         moving = {g: np.arange(n_starts) for g in centers}
         while moving:
             now = {g: (starts, centers[g][starts]) for g, starts in moving.items()}
-            parts = (pts.mapInPandas(_lloyd_partials(features, now, k), _STEP_SCHEMA)
+            parts = (pts.mapInPandas(_lloyd_partials(d, now, k), _STEP_SCHEMA)
                      .groupBy("_g", "_s", "_c")
                      .agg(F.sum("_n").alias("_n"), F.sum("_sd").alias("_sd"),
                           F.array(*[F.sum(F.col("_sx")[i]) for i in range(d)]).alias("_sx"))
@@ -250,6 +287,7 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
                     del moving[g]
     finally:
         base.unpersist()
+        pts.unpersist()
     fits = {}
     for g, value in enumerate(groups):
         full = [s for s in range(n_starts) if (sizes[g][s] > 0).all()]

@@ -113,3 +113,14 @@ def test_compare_segmentations_shape(spark, sf001):
     out = S.compare_segmentations(spark, sf001).toPandas()
     assert len(out) == 5 and out["candidate"].is_unique
     assert (out["n_segments"] >= 1).all()
+
+
+def test_matrix_products_agree_with_differences():
+    # Made-up points, with copies, midpoints between two centres and places far from zero.
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(1000.0, 1.0, (300, 3)), [[1000.0, 1000.0, 1000.0]] * 3])
+    centres = np.stack([x[:4], np.array([x[300] + d for d in ([1, 0, 0], [-1, 0, 0], [0, 9, 0], [0, 9, 0])])])
+    index, squares = K._assigned(x, centres)
+    want_index, want = K._nearest(x, centres)
+    assert (index == want_index.T).all()
+    assert np.allclose(squares, want.T, atol=1e-9)
