@@ -15,11 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
 from cohortlens.operators.blocks import BLOCK_ROWS, compare_blocks, pack, squared_distances
@@ -72,6 +74,24 @@ def nearest_of_array(features: Sequence[str], centroids: Column) -> Column:
     return F.array_min(cands)
 
 
+def label_by_models(df: DataFrame, features: Sequence[str], models: Sequence[np.ndarray]) -> DataFrame:
+    """``df`` with ``clusters array<int>``: each row's nearest centroid in every one of
+    ``models``; ties go to the lower number.  Rows stream through NumPy in batches."""
+    ship_package(df.sparkSession)
+    features = list(features)
+
+    def run(batches):
+        for batch in batches:
+            x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+            labels = np.column_stack([squared_distances(x, m).argmin(axis=1) for m in models]).astype(np.int32)
+            starts = np.arange(0, labels.size + 1, len(models), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(starts), pa.array(labels.ravel()))],
+                [*batch.schema.names, "clusters"])
+
+    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField("clusters", T.ArrayType(T.IntegerType()))]))
+
+
 # --- k-means ------------------------------------------------------------------
 
 @dataclass

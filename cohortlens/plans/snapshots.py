@@ -7,8 +7,8 @@ dates it is visible at through a broadcast range join with the (small) date
 table, so the order table is scanned once however many dates there are.
 Per-date models are fitted together (one pass over the persisted scaled rows
 per Lloyd iteration for all dates); labelling later snapshots with earlier
-models is a broadcast join with the model table, which holds
-``dates x k`` centroids, followed by a projection.
+models is one pass that gives each row its label in every model; the model
+table holds ``dates x k`` centroids only.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -255,6 +256,15 @@ def _centroid_lists(models: DataFrame) -> DataFrame:
     ).select("model_as_of", F.col("_cs.centroid").alias("centroids"))
 
 
+def _labelled(scaled: DataFrame, models: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with ``clusters``, their label in each model, and the dates of these models in the same order."""
+    centroids = {}
+    for row in models.orderBy("model_as_of", "cluster").collect():
+        centroids.setdefault(row["model_as_of"], []).append(row["centroid"])
+    dates = F.array(*[F.lit(d) for d in centroids]).cast("array<timestamp_ntz>")
+    return K.label_by_models(scaled, M.SCALED_FEATURES, [np.array(c) for c in centroids.values()]), dates
+
+
 def backtest_labels(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
                     periods: int = PERIODS, step_days: int = STEP_DAYS,
                     from_index: int = BACKTEST_FROM) -> DataFrame:
@@ -328,16 +338,16 @@ def segment_transitions(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
     dates = series_dates(start, periods, step_days)
     steps = spark.createDataFrame(list(zip(dates, dates[1:])),
                                   "from_as_of timestamp_ntz, to_as_of timestamp_ntz")
-    models = _centroid_lists(snapshot_models(spark, base_dir, start, periods, step_days))
-    # A few centroids per date of the series, so broadcasting them is bounded.
+    table = snapshot_models(spark, base_dir, start, periods, step_days)
+    models = _centroid_lists(table)
     steps = (steps.join(models.toDF("from_as_of", "from_centroids"), "from_as_of")
              .join(models.toDF("to_as_of", "to_centroids"), "to_as_of"))
-    scaled = scaled_snapshots(spark, base_dir, start, periods, step_days)
+    labelled, made = _labelled(scaled_snapshots(spark, base_dir, start, periods, step_days), table)
     key = ["from_as_of", "to_as_of", "from_cluster", "to_cluster"]
-    moves = (scaled.join(F.broadcast(steps), F.col("as_of") == F.col("to_as_of"))
+    moves = (labelled.join(F.broadcast(steps.select("from_as_of", "to_as_of")), F.col("as_of") == F.col("to_as_of"))
              .select("from_as_of", "to_as_of", *[
-                 K.nearest_of_array(M.SCALED_FEATURES, F.col(f"{side}_centroids"))["cluster"]
-                 .alias(f"{side}_cluster") for side in ("from", "to")])
+                 F.get("clusters", F.array_position(made, F.col(f"{side}_as_of")) - 1).alias(f"{side}_cluster")
+                 for side in ("from", "to")])
              .groupBy(*key).agg(F.count(F.lit(1)).alias("_n")))
     grid = (steps.select("*", F.posexplode("from_centroids").alias("from_cluster", "_f"))
             .select("*", F.posexplode("to_centroids").alias("to_cluster", "_t")).select(*key))

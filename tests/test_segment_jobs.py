@@ -124,3 +124,10 @@ def test_matrix_products_agree_with_differences():
     want_index, want = K._nearest(x, centres)
     assert (index == want_index.T).all()
     assert np.allclose(squares, want.T, atol=1e-9)
+
+
+def test_labels_of_every_model_go_to_the_nearest_centroid(spark):
+    df = spark.createDataFrame([("a", 0.0), ("b", 2.0), ("c", 5.0)], "id string, x double")
+    models = [np.array([[1.0], [3.0]]), np.array([[9.0], [6.0], [0.0]])]
+    got = K.label_by_models(df, ["x"], models).select("id", "clusters").collect()
+    assert {r["id"]: r["clusters"] for r in got} == {"a": [0, 2], "b": [0, 2], "c": [1, 1]}
