@@ -273,20 +273,13 @@ def backtest_labels(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
     at or before it, next to the label of the snapshot's own model."""
     dates = series_dates(start, periods, step_days)
     tested = [F.lit(d).cast("timestamp_ntz") for d in dates[from_index - 1:]]
-    models = _centroid_lists(snapshot_models(spark, base_dir, start, periods, step_days))
-    own = models.select(F.col("model_as_of").alias("as_of"),
-                        F.col("centroids").alias("own_centroids"))
-    # Model table: (dates x k) centroids, so broadcasting it is bounded by
-    # the series length, not by the data.
-    pairs = own.join(models, F.col("model_as_of") <= F.col("as_of"))
-    scaled = scaled_snapshots(spark, base_dir, start, periods, step_days) \
-        .where(F.col("as_of").isin(tested))
-    joined = scaled.join(F.broadcast(pairs), "as_of")
-    label = K.nearest_of_array(M.SCALED_FEATURES, F.col("centroids"))
-    own_label = K.nearest_of_array(M.SCALED_FEATURES, F.col("own_centroids"))
-    return joined.select("as_of", "model_as_of", C.KEY,
-                         label["cluster"].alias("cluster"),
-                         own_label["cluster"].alias("own_cluster"))
+    labelled, made = _labelled(scaled_snapshots(spark, base_dir, start, periods, step_days)
+                               .where(F.col("as_of").isin(tested)),
+                               snapshot_models(spark, base_dir, start, periods, step_days))
+    own = F.get("clusters", F.array_position(made, F.col("as_of")) - 1)
+    return (labelled.select("as_of", C.KEY, own.alias("own_cluster"), F.posexplode("clusters").alias("_i", "cluster"))
+            .select("as_of", made[F.col("_i")].alias("model_as_of"), C.KEY, "cluster", "own_cluster")
+            .where("model_as_of <= as_of"))
 
 
 def segment_stability_backtest(spark: SparkSession, base_dir: str, start=DEFAULT_AS_OF,
