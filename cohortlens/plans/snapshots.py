@@ -355,14 +355,15 @@ def segment_drift_by_feature(spark: SparkSession, base_dir: str, start=DEFAULT_A
     segments that have customers, so its largest value names the feature that
     ages the model."""
     features = M.SCALED_FEATURES
-    models = _centroid_lists(snapshot_models(spark, base_dir, start, periods, step_days))
+    table = snapshot_models(spark, base_dir, start, periods, step_days)
+    models = _centroid_lists(table)
     dates = _dates_table(spark, series_dates(start, periods, step_days))
     # A few centroids per pair of dates of the series.
     pairs = models.join(dates, F.col("model_as_of") <= F.col("as_of"))
     key = ["model_as_of", "as_of", "cluster"]
-    means = (scaled_snapshots(spark, base_dir, start, periods, step_days)
-             .join(F.broadcast(pairs), "as_of")
-             .withColumn("cluster", K.nearest_of_array(features, F.col("centroids"))["cluster"])
+    labelled, made = _labelled(scaled_snapshots(spark, base_dir, start, periods, step_days), table)
+    means = (labelled.select("as_of", *features, F.posexplode("clusters").alias("_i", "cluster"))
+             .withColumn("model_as_of", made[F.col("_i")]).where("model_as_of <= as_of")
              .groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
                                 F.array(*[F.avg(f) for f in features]).alias("_means")))
     names = F.array(*[F.lit(f) for f in features])
