@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
-from cohortlens.operators.blocks import BLOCK_ROWS, compare_blocks, pack, squared_distances
+from cohortlens.operators.blocks import (BLOCK_ROWS, compare_blocks, pack, squared_distances,
+                                         squared_distances_by_product)
 from cohortlens.operators.profiling import box_stats, unpivot_features
 from cohortlens.session import ship_package
 
@@ -495,13 +496,12 @@ def mean_squared_silhouette(df: DataFrame, label: str, features: Sequence[str])
 def _label_sums(ids, probes, _, points):
     """Per probe and label of the points: the sums of the distances and of their
     squares, and the number of points.  The first entry of a place is its label."""
-    squares = squared_distances(probes[:, 1:], points[:, 1:])
-    distances = np.sqrt(squares)
-    labels = np.unique(points[:, 0])
-    parts = [(distances[:, mine].sum(axis=1), squares[:, mine].sum(axis=1), np.full(len(ids), mine.sum()))
-             for mine in (points[:, 0] == label for label in labels)]
+    squares = squared_distances_by_product(probes[:, 1:], points[:, 1:])
+    labels, at = np.unique(points[:, 0], return_inverse=True)
+    member = (at[:, None] == np.arange(len(labels))).astype(float)
     return (np.tile(ids, len(labels)), np.tile(probes[:, 0].astype(np.int32), len(labels)),
-            np.repeat(labels.astype(np.int32), len(ids)), *(np.concatenate(column) for column in zip(*parts)))
+            np.repeat(labels.astype(np.int32), len(ids)), (np.sqrt(squares) @ member).T.ravel(),
+            (squares @ member).T.ravel(), np.repeat(member.sum(axis=0).astype(np.int64), len(ids)))
 
 
 def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortlens.operators import segments as K
+from cohortlens.operators.blocks import squared_distances, squared_distances_by_product
 from cohortlens.operators.hierarchy import hierarchical_labels, node_sizes
 from cohortlens.plans import segments as S
 from cohortlens.plans.profiling import scale_features
@@ -124,6 +125,7 @@ def test_matrix_products_agree_with_differences():
     want_index, want = K._nearest(x, centres)
     assert (index == want_index.T).all()
     assert np.allclose(squares, want.T, atol=1e-9)
+    assert np.allclose(squared_distances_by_product(x, x), squared_distances(x, x), rtol=1e-8, atol=0)
 
 
 def test_labels_of_every_model_go_to_the_nearest_centroid(spark):
