@@ -17,17 +17,22 @@ def features_as_known(summary: DataFrame, reviews: DataFrame, dates: DataFrame)
     An order counts as delivered only if it arrived by ``as_of``, and a review only if
     it was answered by then.  ``reviews`` are raw review rows; exact copies count once.
     """
-    # As many rows as dates, so it is broadcast like in the other series.
-    days = F.broadcast(dates.select("as_of").distinct())
-    scores = (reviews.select("review_id", "order_id", "review_score", "review_comment_title",
-                             "review_comment_message", "review_creation_date", "review_answer_timestamp")
-              .dropDuplicates()
-              .join(days, F.col("review_answer_timestamp") <= F.col("as_of"))
-              .groupBy("as_of", "order_id").agg(F.avg("review_score").alias("review_score")))
+    # The few answers of an order travel with it, and orders are gathered by customer before
+    # they are matched to the dates, so neither is shuffled once per date.
+    answers = (reviews.select("review_id", "order_id", "review_score", "review_comment_title",
+                              "review_comment_message", "review_creation_date", "review_answer_timestamp")
+               .dropDuplicates()
+               .where(F.col("review_answer_timestamp").isNotNull() & F.col("review_score").isNotNull())
+               .groupBy("order_id").agg(F.collect_list(F.struct(
+                   F.col("review_answer_timestamp").alias("time"),
+                   F.col("review_score").cast("long").alias("score"))).alias("answers")))
+    answered = F.filter("answers", lambda answer: answer["time"] <= F.col("as_of"))
+    total = F.aggregate(answered, F.lit(0).cast("long"), lambda so_far, answer: so_far + answer["score"])
     arrived = F.col("delivery_time") <= F.col("as_of")
-    orders = (orders_as_of_series(summary.drop("review_score"), dates)
+    by_customer = summary.drop("review_score").join(answers, "order_id", "left").repartition(F.col(KEY))
+    orders = (orders_as_of_series(by_customer, dates)
               .withColumn("delay_purchase_delivery", F.when(arrived, F.col("delay_purchase_delivery")))
-              .join(scores, ["as_of", "order_id"], "left"))
+              .withColumn("review_score", F.when(F.size(answered) > 0, total / F.size(answered))))
     return clustering_features(customer_summary(orders, keys=["as_of"]), keys=["as_of"])
 
 

@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.customers import customer_features_series
+from cohortlens.operators.hindsight import features_as_known
 from cohortlens.plans.customers import customer_features_as_of
+from cohortlens.plans.orders import order_summary
 from cohortlens.plans.snapshots import snapshot_hindsight
 from cohortlens.sources.tables import ORDER_TABLES, read_table, table_path
 
@@ -46,3 +49,14 @@ def test_dates_before_any_order(spark, sf0001, tmp_path):
     rows = snapshot_hindsight(spark, sf0001, str(tmp_path), "2010-01-01", 2).collect()
     assert [r["n_known"] for r in rows] == [0, 0]
     assert all(r["review_score_known"] is None for r in rows)
+
+
+def test_orders_are_not_shuffled_once_per_date(spark, sf0001):
+    """All that happens after an order met its dates stays where its customer is."""
+    dates = spark.createDataFrame([(dt.datetime(2018, 1, day),) for day in (1, 2, 3)], "as_of timestamp_ntz")
+    summary = order_summary(spark, sf0001)
+    reviews = read_table(spark, sf0001, "purchase_reviews")
+    for rows in (customer_features_series(summary, dates), features_as_known(summary, reviews, dates)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        after_dates = plan[:plan.index("BroadcastNestedLoopJoin")]
+        assert "Exchange" not in after_dates
