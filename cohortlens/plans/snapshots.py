@@ -161,9 +161,8 @@ def growth_since_snapshot(spark: SparkSession, base_dir: str, start=DEFAULT_AS_O
     totals = order_summary(spark, base_dir).agg(
         F.count_distinct(C.KEY).cast("bigint").alias("n_all"),
         F.max("purchase_time").alias("_latest"))
-    n_last = customer_counts(spark, base_dir, start, periods, step_days) \
-        .where(F.col("as_of") == F.lit(last).cast("timestamp_ntz")) \
-        .select(F.col("n_customers").alias("n_last"))
+    # Each date is computed by itself, so the last one needs no other snapshot.
+    n_last = customer_counts(spark, base_dir, last, 1).select(F.col("n_customers").alias("n_last"))
     last_col = F.lit(last).cast("timestamp_ntz")
     days = F.floor(X.micros_between(last_col, F.col("_latest"))
                    / F.lit(X.MICROS_PER_DAY)).cast("int")
