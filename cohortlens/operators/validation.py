@@ -5,18 +5,18 @@ passing all of them goes to the table's clean copy, any other row goes to one
 quarantine table with its table name and the rules it broke, so the clean
 and quarantined rows together are exactly the input rows.
 
-No rule collects a group into one task: the first of a set of exact copies
-is found with a grouped ``min`` of a per-row id (partially aggregated
-map-side) and joined back on that unique id; conflicting copies come from a
+No rule collects a group into one task: exact copies are counted as
+they stream by, checked once and written out again as often as they came,
+the first without the mark of a repeated row; conflicting copies come from a
 count of distinct row variants per item key; orphans are left joins to the
-distinct parent keys.
+distinct parent keys.  Rows are shuffled by their first foreign key, which serves the
+copies, the item keys and the first of these joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 PAYMENT_TYPES = ["credit_card", "debit_card", "voucher", "boleto", "not_defined"]
 KEY_COLUMNS = ["order_id", "customer_id", "product_id", "seller_id", "review_id",
@@ -27,6 +27,7 @@ PARENTS = {"order_id": "purchases", "customer_id": "buyers",
 PARENT_KEY = {"purchases": "order_id", "buyers": "customer_id",
               "products": "product_id", "sellers": "seller_id"}
 ITEM_KEY = ["order_id", "order_item_id"]
+COPY_BLOCK = 10_000
 
 
 def applicable_rules(name: str, columns: list[str]) -> list[str]:
@@ -46,47 +47,33 @@ def applicable_rules(name: str, columns: list[str]) -> list[str]:
     return rules
 
 
-def _row_id(df: DataFrame) -> Column:
-    """A per-row id that a recomputed task reproduces: the file and row index
-    of a file scan (other inputs are refused)."""
-    try:
-        df.select("_metadata.file_path", "_metadata.row_index").schema
-        return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    except AnalysisException:
-        raise ValueError("flag_rows needs a file-backed table; write the rows "
-                         "to Parquet first") from None
-
-
 def flag_rows(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """The table's rows with ``_rules``: the array of rules each row breaks."""
     cols = df.columns
-    rows = df.withColumn("_rid", _row_id(df))
-    firsts = rows.groupBy(*cols).agg(F.min("_rid").alias("_rid")) \
-        .select("_rid", F.lit(True).alias("_first"))
-    rows = rows.join(firsts, "_rid", "left")
-    checks: list[tuple[str, Column]] = [("repeated_row", F.col("_first").isNull())]
+    foreign = [c for c, parent in PARENTS.items() if c in cols and parent != name]
+    rows = (df.repartition(F.col(foreign[0])) if foreign else df).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_copies"))
+    if name == "purchase_items":
+        rows = rows.withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy(*ITEM_KEY)))
+    checks: list[tuple[str, Column]] = [("repeated_row", F.col("_copy") > 1)]
     keys = [c for c in KEY_COLUMNS if c in cols]
     if keys:
         checks.append(("null_key", F.greatest(*[F.col(c).isNull() for c in keys])
                        if len(keys) > 1 else F.col(keys[0]).isNull()))
     orphan_flags = []
-    for c, parent in PARENTS.items():
-        if c in cols and parent != name:
-            known = (tables[parent].select(F.col(PARENT_KEY[parent]).alias(c))
-                     .where(F.col(c).isNotNull()).distinct()
-                     .withColumn(f"_has_{c}", F.lit(True)))
-            rows = rows.join(known, c, "left")
-            orphan_flags.append(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull())
+    for c in foreign:
+        parent = PARENTS[c]
+        known = (tables[parent].select(F.col(PARENT_KEY[parent]).alias(c))
+                 .where(F.col(c).isNotNull()).distinct()
+                 .withColumn(f"_has_{c}", F.lit(True)))
+        rows = rows.join(known, c, "left")
+        orphan_flags.append(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull())
     if orphan_flags:
         checks.append(("orphan", F.greatest(*orphan_flags) if len(orphan_flags) > 1
                        else orphan_flags[0]))
     if name == "purchase_items":
-        variants = (df.distinct()
-                    .groupBy(*ITEM_KEY).agg(F.count(F.lit(1)).alias("_variants"))
-                    .where(F.col("_variants") > 1)
-                    .select(*ITEM_KEY, F.lit(True).alias("_conflict")))
-        rows = rows.join(variants, ITEM_KEY, "left")
-        checks.append(("conflicting_copy", F.col("_conflict").isNotNull()))
+        known_key = F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull()
+        checks.append(("conflicting_copy", known_key & (F.col("_variants") > 1)))
     if name == "purchases":
         checks.append(("delivered_before_purchase",
                        F.col("order_delivered_customer_date")
@@ -99,7 +86,11 @@ def flag_rows(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFra
                        | (F.col("review_score") < 1) | (F.col("review_score") > 5)))
     broken = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r))
                                        for r, c in checks]))
-    return rows.select(*cols, broken.alias("_rules"))
+    # Copies are numbered in two steps, so that no row holds a long list of numbers.
+    block = F.explode(F.sequence(F.lit(1).cast("long"), "_copies", F.lit(COPY_BLOCK).cast("long")))
+    copy = F.explode(F.sequence("_block", F.least("_copies", F.col("_block") + (COPY_BLOCK - 1))))
+    return (rows.select("*", block.alias("_block")).select("*", copy.alias("_copy"))
+            .select(*cols, broken.alias("_rules")))
 
 
 def rule_counts(name: str, flagged: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ import tempfile
 import pandas as pd
 import pytest
 
-from cohortlens.operators.validation import PAYMENT_TYPES
+from cohortlens.operators.validation import PAYMENT_TYPES, flag_rows
 from cohortlens.plans.validation import order_data_validation
-from cohortlens.sources.tables import MARKETPLACE_TABLES
+from cohortlens.sources.tables import MARKETPLACE_TABLES, SCHEMAS
 from tests.oracle import assert_frames_match, duckdb_result
 
 
@@ -69,3 +69,16 @@ def test_counts_match_reference_sql(spark, which):
     got = order_data_validation(spark, base, out).toPandas()
     assert_frames_match(got, duckdb_result(base, "order_data_validation"),
                         ["table_name", "rule"])
+
+
+def test_copies_are_checked_once_and_all_come_back(spark):
+    """Any table will do, also one that is not read from files."""
+    tables = {n: spark.createDataFrame([], SCHEMAS[n]) for n in MARKETPLACE_TABLES}
+    # Made up: one payment 25,000 times and another once, of an order that does not exist.
+    pay = (spark.range(25_001).selectExpr(
+        "'o' AS order_id", "if(id = 0, 2, 1) AS payment_sequential", "'voucher' AS payment_type",
+        "1 AS payment_installments", "CAST(5 AS decimal(18,2)) AS payment_value"))
+    flagged = flag_rows("purchase_payments", pay, tables)
+    got = {(r["payment_sequential"], *r["_rules"]): r["count"]
+           for r in flagged.groupBy("payment_sequential", "_rules").count().collect()}
+    assert got == {(1, "orphan"): 1, (1, "repeated_row", "orphan"): 24_999, (2, "orphan"): 1}
