@@ -493,15 +493,30 @@ def mean_squared_silhouette(df: DataFrame, label: str, features: Sequence[str])
     return ClusteringEvaluator(predictionCol="_c", featuresCol="_x").evaluate(index.transform(rows))
 
 
-def _label_sums(ids, probes, _, points):
+#: Distances are taken in tiles of this many probes and points, which stay in a core's cache.
+_TILE = (128, 1024)
+
+
+def _label_sums(ids, probes, blocks):
     """Per probe and label of the points: the sums of the distances and of their
     squares, and the number of points.  The first entry of a place is its label."""
-    squares = squared_distances_by_product(probes[:, 1:], points[:, 1:])
-    labels, at = np.unique(points[:, 0], return_inverse=True)
-    member = (at[:, None] == np.arange(len(labels))).astype(float)
+    sums: dict[int, np.ndarray] = {}
+    counts: dict[int, int] = {}
+    for _, points in blocks:
+        for label in np.unique(points[:, 0]).astype(int).tolist():
+            members = points[points[:, 0] == label, 1:]
+            total = sums.setdefault(label, np.zeros((2, len(ids))))
+            counts[label] = counts.get(label, 0) + len(members)
+            for j in range(0, len(members), _TILE[1]):
+                for i in range(0, len(ids), _TILE[0]):
+                    squares = squared_distances_by_product(probes[i:i + _TILE[0], 1:], members[j:j + _TILE[1]])
+                    one = np.ones(squares.shape[1])
+                    total[1, i:i + _TILE[0]] += squares @ one
+                    total[0, i:i + _TILE[0]] += np.sqrt(squares, out=squares) @ one
+    labels = np.array(list(sums), dtype=np.int32)
+    both = np.concatenate(list(sums.values()), axis=1)
     return (np.tile(ids, len(labels)), np.tile(probes[:, 0].astype(np.int32), len(labels)),
-            np.repeat(labels.astype(np.int32), len(ids)), (np.sqrt(squares) @ member).T.ravel(),
-            (squares @ member).T.ravel(), np.repeat(member.sum(axis=0).astype(np.int64), len(ids)))
+            np.repeat(labels, len(ids)), both[0], both[1], np.repeat(np.array(list(counts.values())), len(ids)))
 
 
 def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],
@@ -510,8 +525,8 @@ def silhouette(df: DataFrame, key: str, label: str, features: Sequence[str],
     squared Euclidean (s_squared) distances.
 
     Exact work is quadratic.  Rows are packed into blocks of at most
-    ``block_rows``; every pair of a probe block and a row block is one task,
-    which returns only per-probe, per-label sums, so no pair of rows is ever
+    ``block_rows``; a task compares a block of probes with many blocks of rows
+    and returns only per-probe, per-label sums, so no pair of rows is ever
     materialised.  ``probes`` defaults to all rows; pass a sample to estimate
     the mean.  Labels are few, and only they reach the driver.
     """

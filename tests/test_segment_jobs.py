@@ -6,9 +6,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import segments as K
-from cohortlens.operators.blocks import squared_distances, squared_distances_by_product
+from cohortlens.operators.blocks import compare_blocks, pack, squared_distances, squared_distances_by_product
 from cohortlens.operators.hierarchy import hierarchical_labels, node_sizes
 from cohortlens.plans import segments as S
 from cohortlens.plans.profiling import scale_features
@@ -133,3 +134,16 @@ def test_labels_of_every_model_go_to_the_nearest_centroid(spark):
     models = [np.array([[1.0], [3.0]]), np.array([[9.0], [6.0], [0.0]])]
     got = K.label_by_models(df, ["x"], models).select("id", "clusters").collect()
     assert {r["id"]: r["clusters"] for r in got} == {"a": [0, 2], "b": [0, 2], "c": [1, 1]}
+
+
+def test_a_task_compares_its_probes_with_many_blocks(spark):
+    """The results of a comparison do not grow with the number of blocks of points."""
+    rows = spark.range(2000).select(F.col("id"), F.array(F.col("id").cast("double")).alias("place"))
+
+    def count(ids, probes, blocks):
+        return ids, np.full(len(ids), sum(len(others) for others, _ in blocks))
+
+    found = compare_blocks(pack(rows, 20), pack(rows, 20), count, "id bigint, n bigint")
+    per = found.groupBy("id").agg(F.sum("n").alias("n"), F.count("*").alias("times")).collect()
+    assert len(per) == 2000 and {r["n"] for r in per} == {2000}
+    assert max(r["times"] for r in per) <= 10
