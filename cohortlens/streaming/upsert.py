@@ -75,6 +75,11 @@ def _append_raw(root: str, table: str, rows: DataFrame, tag: str) -> None:
         out.write.mode("overwrite").parquet(path)
 
 
+def _stored_batch(spark: SparkSession, root: str, table: str, tag: str) -> DataFrame:
+    """The rows of one batch as ``_append_raw`` wrote them."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path_join(_raw_path(root, table), f"batch={tag}"))
+
+
 def _touched_buckets(spark: SparkSession, root: str, batch: dict[str, DataFrame]) -> list[int]:
     parts = [df.select(bucket_of("order_id").alias("bucket"))
              for t, df in batch.items() if t in ORDER_KEYED]
@@ -112,6 +117,8 @@ def merge_batch(spark: SparkSession, root: str, batch: dict[str, DataFrame], tag
     batch = {t: df for t, df in batch.items() if t in tables}
     for t, df in batch.items():
         _append_raw(root, t, df, tag)
+    # What follows reads the written rows: a batch can be the result of costly joins.
+    batch = {t: _stored_batch(spark, root, t, tag) for t in batch}
     buckets = _touched_buckets(spark, root, batch)
     if buckets:
         inputs = {t: read_raw(spark, root, t, buckets if t in ORDER_KEYED else None)
