@@ -134,23 +134,32 @@ def _nearest(x: np.ndarray, cents: np.ndarray):
     return idx, np.take_along_axis(d2, idx[:, :, None], axis=2)[:, :, 0]
 
 
-def _assigned(x: np.ndarray, cents: np.ndarray):
-    """``_nearest`` by one matrix product, with results of shape (S, n).  Rows that
-    lie as near to two centres, to rounding, are settled by ``_nearest`` itself."""
+def _assigned_with_gaps(x: np.ndarray, cents: np.ndarray):
+    """``_nearest`` by one matrix product, with results of shape (S, n), and how much
+    further away the second nearest centre is.  Rows that lie as near to two centres,
+    to rounding, are settled by ``_nearest`` itself."""
     starts, k, d = cents.shape
     middle = cents.mean(axis=(0, 1))
     near, c = x - middle, (cents - middle).transpose(1, 0, 2).reshape(k * starts, d)
     size, reach = (near ** 2).sum(axis=1), (c ** 2).sum(axis=1)
     d2 = (reach[:, None] - 2 * (c @ near.T) + size).reshape(k, starts, len(x))
     best, idx = d2[0].copy(), np.zeros((starts, len(x)), dtype=np.int64)
+    second = np.full_like(best, np.inf)
     for j in range(1, k):
+        np.minimum(second, np.maximum(best, d2[j]), out=second)
         np.copyto(idx, j, where=d2[j] < best)
         np.minimum(best, d2[j], out=best)
-    tied = ((d2 <= best + 1e-12 * (size + reach.max())).sum(axis=0) > 1).any(axis=0)
+    tied = (second <= best + 1e-12 * (size + reach.max())).any(axis=0)
     if tied.any():
         exact_idx, exact = _nearest(x[tied], cents)
         idx[:, tied], best[:, tied] = exact_idx.T, exact.T
-    return idx, np.maximum(best, 0.0)
+    np.maximum(best, 0.0, out=best)
+    return idx, best, np.sqrt(np.maximum(second, best)) - np.sqrt(best)
+
+
+def _assigned(x: np.ndarray, cents: np.ndarray):
+    """Nearest centre of each row and start, and its squared distance."""
+    return _assigned_with_gaps(x, cents)[:2]
 
 
 #: Rows of one packed block.
@@ -179,7 +188,9 @@ def _blocks(batches, d):
 _SEED_SCHEMA = "_g int, _s int, _race double, _x array<double>"
 #: Centres that move by no more than this, relative to their size, have settled.
 _SETTLED = 1e-9
-_STEP_SCHEMA = "_g int, _s int, _c int, _n long, _sx array<double>, _sd double"
+_STEP_SCHEMA = "_g int, _s int, _c int, _n long, _sx array<double>, _sd double, _gap double, _near binary"
+#: Rows near a border between clusters that the driver gets in one pass, for all groups and starts.
+_BORDER_ROWS = 400_000
 
 
 def _seed_step(d, centers, n_starts, step):
@@ -205,25 +216,83 @@ def _seed_step(d, centers, n_starts, step):
     return run
 
 
-def _lloyd_partials(d, moving, k):
+class _Border:
+    """The rows of one group and start that lie nearest to a border between
+    clusters, at most ``most``; all others are at least ``gap`` away from one."""
+
+    def __init__(self, d: int, most: int):
+        self.most, self.gap = most, np.inf
+        self.gaps, self.clusters, self.rows = np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros((0, d))
+
+    def add(self, gaps, clusters, x):
+        new = gaps < self.gap
+        if new.any():
+            self.gaps = np.concatenate([self.gaps, gaps[new]])
+            self.clusters = np.concatenate([self.clusters, clusters[new]])
+            self.rows = np.concatenate([self.rows, x[new]])
+            if len(self.gaps) > 2 * self.most:
+                self.trim(self.most)
+
+    def trim(self, most: int):
+        if len(self.gaps) > most:
+            order = np.argpartition(self.gaps, most)
+            self.gap = self.gaps[order[most]]
+            kept = order[:most]
+            self.gaps, self.clusters, self.rows = self.gaps[kept], self.clusters[kept], self.rows[kept]
+
+
+def _lloyd_partials(d, moving, k, border_rows):
     """Per partition and (group, start, cluster): member count, coordinate
-    sums and the sum of squared distances to the current centres.  ``moving``
-    maps a group to its unsettled starts and their centres."""
+    sums and the sum of squared distances to the current centres, with the
+    members nearest to a border.  ``moving`` maps a group to its unsettled starts
+    and their centres.  Of a group's rows, a tenth at most is returned for a start."""
     def run(batches):
-        acc = {}
+        acc, borders = {}, {}
         for g, _, x in _blocks(batches, d):
             if g not in moving:
                 continue
-            idx, d2 = _assigned(x, moving[g][1])
+            idx, d2, gaps = _assigned_with_gaps(x, moving[g][1])
             member = (idx == np.arange(k)[:, None, None]).astype(float)
             new = (member.sum(axis=2), member @ x, np.einsum("csn,sn->cs", member, d2))
             acc[g] = tuple(a + b for a, b in zip(acc[g], new)) if g in acc else new
-        rows = [(g, int(s), c, int(n[c, i]), sx[c, i].tolist(), float(sd[c, i]))
-                for g, (n, sx, sd) in acc.items() for i, s in enumerate(moving[g][0]) for c in range(k)]
-        yield pd.DataFrame(rows, columns=["_g", "_s", "_c", "_n", "_sx", "_sd"])
+            for i, border in enumerate(borders.setdefault(g, [_Border(d, border_rows) for _ in moving[g][0]])):
+                border.add(gaps[i], idx[i], x)
+        rows = []
+        for g, (n, sx, sd) in acc.items():
+            for i, (s, border) in enumerate(zip(moving[g][0], borders[g])):
+                border.trim(min(border_rows, int(n[:, i].sum()) // 10))
+                rows += [(g, int(s), c, int(n[c, i]), sx[c, i].tolist(), float(sd[c, i]), float(border.gap),
+                          border.rows[border.clusters == c].tobytes()) for c in range(k)]
+        yield pd.DataFrame(rows, columns=["_g", "_s", "_c", "_n", "_sx", "_sd", "_gap", "_near"])
     return run
 
 
+def _means(centers, n, sx):
+    """The members' mean for each centre; a centre without members stays."""
+    return np.where(n[:, None] > 0, sx / np.maximum(n, 1)[:, None], centers)
+
+
+def _advanced(centers, n, sx, near, gap, limit):
+    """The centres after as many Lloyd iterations as the border rows can decide.
+
+    ``n`` and ``sx`` are the counts and sums of all members of ``centers``, and ``near``
+    the border rows of each cluster.  Any other row is ``gap`` further from the second
+    nearest centre than from its own, so it keeps its cluster until two centres have
+    together moved that far."""
+    k = len(centers)
+    far_n = n - np.array([len(rows) for rows in near])
+    far_sx = sx - np.array([rows.sum(axis=0) for rows in near])
+    rows = np.concatenate(near)
+    now = _means(centers, n, sx)
+    while np.sort(np.sqrt(((now - centers) ** 2).sum(axis=1)))[-2:].sum() < gap:
+        member = (_assigned(rows, now[None])[0] == np.arange(k)[:, None]).astype(float)
+        then = _means(now, far_n + member.sum(axis=1), far_sx + member @ rows)
+        if np.abs(then - now).max() <= limit:
+            break
+        now = then
+    return now
+
+
 def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[str],
                        k: int = 5, n_starts: int = 10, seed: int = 0,
                        key: str | None = None) -> dict[object, KMeansFit]:
@@ -232,11 +301,13 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
     inertia.
 
     All groups and starts advance together: every k-means++ step and every
-    Lloyd iteration is one pass over the persisted rows in which each
+    round of Lloyd iterations is one pass over the persisted rows in which each
     partition reduces its rows to per-(group, start, cluster) sums with NumPy;
-    a grouped sum combines the partitions and only those sums reach the
-    driver.  A start settles once its centres and their members' means agree to
-    nine places; it then takes no part in later passes, which end when all
+    a grouped sum combines the partitions.  Besides those sums, a bounded number of
+    rows near the borders between clusters reaches the driver: while the centres move
+    little, only such rows can change their cluster, so one pass serves many iterations.
+    A start settles once a pass over all rows finds its centres and their members' means
+    equal to nine places; it then takes no part in later passes, which end when all
     starts have settled.  Sizes and inertia belong to the returned centroids.  Starts are
     seeded from a hash of ``key`` (or of the feature values), so results do
     not depend on partitioning.  Clusters are numbered by ascending centroid
@@ -283,28 +354,31 @@ def fit_kmeans_grouped(df: DataFrame, group_col: str | None, features: Sequence[
         inertia = {g: np.full(n_starts, np.inf) for g in centers}
         sizes = {g: np.zeros((n_starts, k), dtype=np.int64) for g in centers}
         moving = {g: np.arange(n_starts) for g in centers}
+        partitions = pts.rdd.getNumPartitions()
         while moving:
             now = {g: (starts, centers[g][starts]) for g, starts in moving.items()}
-            parts = (pts.mapInPandas(_lloyd_partials(d, now, k), _STEP_SCHEMA)
+            border_rows = _BORDER_ROWS // (partitions * sum(len(starts) for starts in moving.values()))
+            parts = (pts.mapInPandas(_lloyd_partials(d, now, k, border_rows), _STEP_SCHEMA)
                      .groupBy("_g", "_s", "_c")
                      .agg(F.sum("_n").alias("_n"), F.sum("_sd").alias("_sd"),
-                          F.array(*[F.sum(F.col("_sx")[i]) for i in range(d)]).alias("_sx"))
+                          F.array(*[F.sum(F.col("_sx")[i]) for i in range(d)]).alias("_sx"),
+                          F.min("_gap").alias("_gap"), F.collect_list("_near").alias("_near"))
                      .collect())
-            means = {g: centers[g].copy() for g in moving}
-            for g, starts in moving.items():
-                inertia[g][starts] = 0.0
-            for r in parts:
-                g, s, c = r["_g"], r["_s"], r["_c"]
-                sizes[g][s, c] = r["_n"]
-                inertia[g][s] += r["_sd"]
-                if r["_n"] > 0:
-                    means[g][s, c] = np.array(r["_sx"], dtype=float) / r["_n"]
+            found = {(r["_g"], r["_s"], r["_c"]): r for r in parts}
             for g, starts in list(moving.items()):
                 limit = _SETTLED * max(1.0, float(np.abs(centers[g]).max()))
-                far = np.abs(means[g] - centers[g]).max(axis=(1, 2))[starts] > limit
-                centers[g][starts[far]] = means[g][starts[far]]
-                moving[g] = starts[far]
-                if not far.any():
+                far = []
+                for s in starts:
+                    own = [found[g, s, c] for c in range(k)]
+                    sizes[g][s] = [r["_n"] for r in own]
+                    inertia[g][s] = sum(r["_sd"] for r in own)
+                    sums = np.array([r["_sx"] for r in own], dtype=float)
+                    if np.abs(_means(centers[g][s], sizes[g][s], sums) - centers[g][s]).max() > limit:
+                        near = [np.frombuffer(b"".join(r["_near"]), float).reshape(-1, d) for r in own]
+                        centers[g][s] = _advanced(centers[g][s], sizes[g][s], sums, near, own[0]["_gap"], limit)
+                        far.append(s)
+                moving[g] = np.array(far, dtype=np.int64)
+                if not far:
                     del moving[g]
     finally:
         base.unpersist()

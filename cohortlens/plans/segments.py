@@ -17,7 +17,7 @@ from cohortlens.operators.merge_tree import merge_tree
 from cohortlens.plans.customers import (DEFAULT_AS_OF, customer_features_as_of,
                                         customer_summary)
 from cohortlens.plans.profiling import _scaled
-from cohortlens.session import checkpoint_root
+from cohortlens.session import checkpoint_root, stored
 
 SECOND_DATE = "2017-08-30 00:00:00"
 
@@ -203,7 +203,8 @@ def compare_segmentations(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     scaled, cands = _candidate_labels(spark, base_dir, as_of)
     rows = None
     for name, algo, tag, feats, lab in cands:
-        df = scaled.join(lab, C.KEY, "left")
+        # Stored, as each score reads the labels and some take long to compute.
+        df = stored(scaled.join(lab, C.KEY, "left"))
         sil = K.mean_squared_silhouette(df, "label", feats)
         ch = K.calinski_harabasz(df, "label", feats).select(
             F.col("n").alias("n_labelled"), F.col("k").alias("n_segments"),

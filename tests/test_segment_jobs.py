@@ -42,6 +42,25 @@ def test_kmeans_rows_are_nearest_their_centroid(spark, blobs):
             == lab[np.argsort(pdf["key"].to_numpy())]).all()
 
 
+def test_kmeans_passes_serve_many_iterations(spark, monkeypatch):
+    """The fit ends where plain Lloyd iterations end, but reads all rows far less often."""
+    # Made-up points without clusters, which take many iterations.
+    x = np.random.default_rng(5).uniform(size=(6000, 3))
+    passes = []
+    partials = K._lloyd_partials
+    monkeypatch.setattr(K, "_lloyd_partials", lambda d, moving, *rest: passes.append(moving[0][1][0].copy())
+                        or partials(d, moving, *rest))
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).repartition(3)
+    fit = K.fit_kmeans(df, ["a", "b", "c"], k=4, n_starts=1)
+    centres, before, iterations = passes[0], None, 0
+    while before is None or np.abs(centres - before).max() > 1e-9:
+        nearest = squared_distances(x, centres).argmin(axis=1)
+        before, centres = centres, np.array([x[nearest == j].mean(axis=0) for j in range(4)])
+        iterations += 1
+    assert np.allclose(fit.centroids, sorted(centres.tolist()), atol=1e-8)
+    assert len(passes) < iterations / 2
+
+
 def test_split_tree_adds_up(spark, blobs):
     labels = hierarchical_labels(blobs, "key", FEATS, depth=3)
     nodes = node_sizes(labels).toPandas().set_index("node")
