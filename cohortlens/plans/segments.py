@@ -83,7 +83,7 @@ def cluster_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def cluster_box_stats(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Percentiles and 1st-99th percentile whiskers per segment and feature."""
-    return K.cluster_box_stats(_labelled_features(spark, base_dir, as_of), "label",
+    return K.cluster_box_stats(stored(_labelled_features(spark, base_dir, as_of)), "label",
                                C.FEATURES)
 
 
@@ -94,7 +94,8 @@ def cluster_sizes(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 def cluster_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Segment profile: sizes, summary and box statistics per feature."""
-    return K.cluster_report(_labelled_features(spark, base_dir, as_of), "label", C.FEATURES)
+    # Stored, as the sizes and each statistic read these rows.
+    return K.cluster_report(stored(_labelled_features(spark, base_dir, as_of)), "label", C.FEATURES)
 
 
 def adjusted_rand_index(spark: SparkSession, base_dir: str, first=DEFAULT_AS_OF,

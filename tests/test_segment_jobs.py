@@ -130,6 +130,12 @@ def test_kmeans_job_labels_every_customer(spark, sf001):
     assert set(r["cluster"] for r in seg.select("cluster").distinct().collect()) <= set(range(5))
 
 
+def test_report_reads_the_features_once(spark, sf0001):
+    """Each statistic reads stored rows, not the raw tables again."""
+    files = S.cluster_report(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if sf0001 in f]
+
+
 def test_compare_segmentations_shape(spark, sf001):
     out = S.compare_segmentations(spark, sf001).toPandas()
     assert len(out) == 5 and out["candidate"].is_unique
