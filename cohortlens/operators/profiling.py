@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import expressions as X
-from cohortlens.session import ship_package
+from cohortlens.session import ship_package, stored
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -324,7 +324,9 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str,
     [q1 - 1.5 IQR, q3 + 1.5 IQR], with an outlier count; ``probs`` must be
     (0.25, 0.5, 0.75).  ``whisker='p01_p99'``: whiskers are the furthest values
     inside [p01, p99]; ``probs`` must be (0.01, 0.25, 0.5, 0.75, 0.99).
-    The per-group percentiles are joined back to the rows on the group keys.
+    The per-group percentiles are joined back to the rows on the group keys.  They are
+    stored first: Spark then knows that they are few and leaves the rows where they
+    are, while a join by group would bring a large group into one task.
     """
     g = list(group_cols)
     kept = df.where(F.col(value).isNotNull())
@@ -342,25 +344,25 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str,
                              F.col("_q")[3].alias("q3"), F.col("_q")[4].alias("p99"))
         lo_lim, hi_lim = F.col("p01"), F.col("p99")
     v = F.col(value)
-    joined = kept.select(*g, value).join(stats, g)
-    wl = F.min(F.when(v >= lo_lim, v))
-    wh = F.max(F.when(v <= hi_lim, v))
-    whiskers = joined.groupBy(*g).agg(wl.alias("whisker_low"), wh.alias("whisker_high"))
+    stats = stored(stats)
+    # A value is outside a whisker when it is outside the limit that the whisker keeps.
+    whiskers = kept.select(*g, value).join(stats, g).groupBy(*g).agg(
+        F.min(F.when(v >= lo_lim, v)).alias("whisker_low"), F.max(F.when(v <= hi_lim, v)).alias("whisker_high"),
+        F.count_if(v < lo_lim).alias("_below"), F.count_if(v > hi_lim).alias("_above"))
     out = stats.join(whiskers, g)
     if whisker == "iqr":
-        flagged = joined.join(whiskers, g).groupBy(*g).agg(
-            F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
-            .alias("n_outliers"))
-        out = out.join(flagged, g)
-    return out
+        out = out.withColumn("n_outliers", F.when(F.col("whisker_low").isNotNull(), F.col("_below")).otherwise(0)
+                             + F.when(F.col("whisker_high").isNotNull(), F.col("_above")).otherwise(0))
+    return out.drop("_below", "_above")
 
 
 def category_box_stats(df: DataFrame, category: str, value: str) -> DataFrame:
     """Per category: n, mean, quartiles, 1.5-IQR whiskers, outlier count and
     eta squared (3 places) over rows with both columns present."""
-    kept = (df.where(F.col(category).isNotNull() & F.col(value).isNotNull())
-            .select(F.col(category).cast("string").alias("category"),
-                    F.col(value).cast("double").alias("_v")))
+    # Stored, as every statistic reads the two columns.
+    kept = stored(df.where(F.col(category).isNotNull() & F.col(value).isNotNull())
+                  .select(F.col(category).cast("string").alias("category"),
+                          F.col(value).cast("double").alias("_v")))
     stats = box_stats(kept, ["category"], "_v", (0.25, 0.5, 0.75), "iqr")
     eta = eta_squared(kept, "category", "_v", places=3).select("eta_squared")
     return stats.crossJoin(F.broadcast(eta)).select(

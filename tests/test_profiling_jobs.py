@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortlens.operators import features as M
+from cohortlens.operators import profiling as O
 from cohortlens.plans import profiling as P
 
 
@@ -73,3 +75,17 @@ def test_tied_values_do_not_fill_one_partition(spark):
     v = df.toPandas()["v"]
     assert got["n"] == 20000 and got["max"] == v.max()
     assert np.allclose([got["p25"], got["p50"], got["p75"]], v.quantile([0.25, 0.5, 0.75]))
+
+
+def test_box_stats_leave_a_large_category_spread_out(spark):
+    """Rows of one category are not gathered in one task to be joined with their percentiles."""
+    df = spark.range(40_000).select(F.when(F.col("id") % 100 > 0, "a").otherwise("b").alias("c"),
+                                    (F.col("id") * 7919 % 10_007).cast("double").alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        out = O.category_box_stats(df, "c", "v")
+        assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+        assert {r["category"]: r["n"] for r in out.collect()} == {"a": 39_600, "b": 400}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
